@@ -78,3 +78,16 @@ def normalize_name(c: Column | str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     return F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
+
+
+def fold_sql(expr: str) -> str:
+    """The same fold as SQL text, for checking queries against plain SQL engines."""
+    return f"translate(lower({expr}), '{ACCENTED}', '{PLAIN}')"
+
+
+def words_sql(expr: str) -> str:
+    """Distinct searchable words of ``expr`` as SQL text (list functions of DuckDB)."""
+    stop = ", ".join(f"'{w}'" for w in STOPWORDS)
+    return (f"list_distinct(list_filter(regexp_extract_all({fold_sql(expr)}, '{WORD_PATTERN}'), "
+            f"lambda t: length(t) BETWEEN {MIN_WORD_LENGTH} AND {MAX_WORD_LENGTH} "
+            f"AND NOT list_contains([{stop}], t)))")

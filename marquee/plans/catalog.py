@@ -14,6 +14,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from importlib.resources import files
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from marquee.functions import (
     too_many_bytes,
     words,
 )
+from marquee.functions.text import words_sql
 from marquee.operators.chains import follow_links
 from marquee.operators.ids import sequential_ids
 from marquee.sources.raw import (
@@ -407,3 +410,10 @@ def quarantine(store: CatalogStore, run_id: str | None = None) -> DataFrame:
     if run_id is not None:
         q = q.where(F.col("run_id") == run_id)
     return q.select("target", "id", "reason")
+
+
+def catalog_tables_sql(per_year: int | None = None) -> str:
+    """WITH prelude that states the catalogue tables in SQL (see catalog_tables.sql)."""
+    text = (files("marquee.plans") / "catalog_tables.sql").read_text()
+    cap = "TRUE" if per_year is None else f"pos < {int(per_year)}"
+    return text.replace("{listing_cap}", cap).replace("{words_of_description}", words_sql("description"))

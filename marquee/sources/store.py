@@ -71,6 +71,7 @@ class CatalogStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list | None = None
 
     # -- commit records -------------------------------------------------
     def commits(self) -> DataFrame:
@@ -80,8 +81,11 @@ class CatalogStore:
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
 
     def _commit_rows(self) -> list:
-        # Commit records are metadata: one row per table write.
-        return self.commits().collect()
+        # Commit records are metadata: one row per table write. This object
+        # is the only writer, so it re-reads them only after its own appends.
+        if self._known is None:
+            self._known = self.commits().collect()
+        return self._known
 
     def done(self, step: str, run_id: str) -> bool:
         return any(r.step == step and r.run_id == run_id for r in self._commit_rows())
@@ -120,4 +124,5 @@ class CatalogStore:
         record = self.spark.createDataFrame(
             [(step, table, run_id, path, rows, _dt.datetime.now(_dt.timezone.utc))], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._known = None
         return rows
