@@ -225,7 +225,7 @@ def follow_award_pages(award_pages: DataFrame) -> DataFrame:
     outcome, plus the first page's ``count`` as ``expected``. Pages not
     reachable from a first page give no rows; refetched pages count once.
     """
-    pages = current_award_pages(award_pages).persist(StorageLevel.MEMORY_AND_DISK)
+    pages = current_award_pages(award_pages).checkpoint()
     firsts = pages.where(is_first_page()).select(F.col("url").alias("chain"), "url")
     chains = follow_links(pages.select("url", "next"), firsts)
     first_info = pages.select(F.col("url").alias("chain"), F.col("movie_id"), F.col("count").alias("expected"))
@@ -324,14 +324,16 @@ LOAD_STEPS = ("movie_data", "person_data", "actor_data", "director_data", "movie
 
 
 def load_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, per_year: int | None = 50,
-                 run_id: str | None = None, as_of_year: int = 2022) -> DataFrame:
+                 run_id: str | None = None, as_of_year: int = 2022,
+                 steps: tuple[str, ...] = LOAD_STEPS) -> DataFrame:
     """Run the full load into ``store``; returns table_name, rows after the load.
 
     Steps run in an order that keeps foreign keys satisfied: movies,
     persons, actors, directors, cast, descriptions (and their word index),
     awards, movie-award links. Each step reads the parents as stored, adds
     only rows with new keys, and records its rejects in ``quarantine``.
-    Restarting with the same ``run_id`` skips committed steps.
+    Restarting with the same ``run_id`` skips committed steps; ``steps``
+    runs only some of them (a later call with all steps finishes the run).
     """
     run_id = run_id or uuid.uuid4().hex[:16]
     inputs = LoadInputs.from_raw(raw, per_year)
@@ -365,7 +367,7 @@ def load_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, per_y
 
     try:
         for step in LOAD_STEPS:
-            if store.done(step, run_id):
+            if step not in steps or store.done(step, run_id):
                 continue
             if step == "movie_data":
                 write(step, *movie_rows(inputs.movies, inputs.listed))
