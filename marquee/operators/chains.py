@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def follow_links(nodes: DataFrame, starts: DataFrame, node: str = "url", link: str = "next",
-                 chain: str = "chain") -> DataFrame:
+                 chain: str = "chain", checkpoint_every: int = 8) -> DataFrame:
     """Walk each chain from its start node along ``link``: chain, node, step.
 
     ``nodes`` has one row per node with the node it links to (or null).
@@ -18,24 +17,50 @@ def follow_links(nodes: DataFrame, starts: DataFrame, node: str = "url", link: s
     ``nodes``, or at a node the chain has already visited. The start has
     step 1.
 
-    Every step is one distributed join of the current frontier (at most one
-    node per chain) with the links; each frontier is checkpointed to the
-    shared checkpoint folder, so the plan does not grow with chain length
-    and a lost executor only repeats the current step.
+    Every step is one distributed join of the frontier (at most one row
+    per chain, carrying the nodes its chain has visited) with the links,
+    and one job to count it. A step depends only on the previous frontier;
+    every ``checkpoint_every`` steps the frontier and the rows reached so
+    far are checkpointed to the shared checkpoint folder, so the plan does
+    not grow with chain length and a lost executor repeats at most those
+    steps. The visited list of a chain is as long as the chain itself.
     """
     links = nodes.select(F.col(node).alias("_from"), F.col(link).alias("_to")).where(F.col("_to").isNotNull())
     landed = nodes.select(F.col(node).alias("_to"))
     links = links.join(landed, "_to", "left_semi").checkpoint()
 
-    frontier = starts.select(F.col(chain), F.col(node), F.lit(1).alias("step")).checkpoint()
-    reached = [frontier]
+    frontier = starts.select(F.col(chain), F.col(node), F.lit(1).alias("step"),
+                             F.array(F.col(node)).alias("_path")).checkpoint()
+    done: list[DataFrame] = []
+    pending: list[DataFrame] = [frontier]
+    steps = 0
     while True:
         step = (frontier.join(links, frontier[node] == links["_from"])
-                .select(F.col(chain), F.col("_to").alias(node), (F.col("step") + 1).alias("step")))
-        visited = reduce(DataFrame.unionByName, reached).select(chain, node)
-        step = step.join(visited, [chain, node], "left_anti").checkpoint()
-        if step.isEmpty():
+                .where(~F.array_contains("_path", F.col("_to")))
+                .select(F.col(chain), F.col("_to").alias(node), (F.col("step") + 1).alias("step"),
+                        F.array_append("_path", F.col("_to")).alias("_path"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        if step.count() == 0:
+            step.unpersist()
             break
-        reached.append(step)
+        steps += 1
+        pending.append(step)
         frontier = step
-    return reduce(DataFrame.unionByName, reached)
+        if steps % checkpoint_every == 0:
+            frontier = step.checkpoint()
+            done.append(_union(pending).drop("_path").checkpoint())
+            for df in pending:
+                df.unpersist()
+            pending = []
+    if pending:
+        done.append(_union(pending).drop("_path").checkpoint())
+        for df in pending:
+            df.unpersist()
+    return _union(done)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

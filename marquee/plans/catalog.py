@@ -320,7 +320,7 @@ def _new_rows(df: DataFrame, stored: DataFrame, table: str) -> DataFrame:
 
 
 LOAD_STEPS = ("movie_data", "person_data", "actor_data", "director_data", "movie_cast",
-              "movie_description", "description_postings", "awards", "movies_awards")
+              "movie_description", "description_postings", "awards", "movies_awards", "quarantine")
 
 
 def load_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, per_year: int | None = 50,
@@ -330,8 +330,9 @@ def load_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, per_y
 
     Steps run in an order that keeps foreign keys satisfied: movies,
     persons, actors, directors, cast, descriptions (and their word index),
-    awards, movie-award links. Each step reads the parents as stored, adds
-    only rows with new keys, and records its rejects in ``quarantine``.
+    awards, movie-award links. Each step reads the parents as stored and
+    adds only rows with new keys. A last step writes every rejected item
+    with its reason to ``quarantine`` in one batch.
     Restarting with the same ``run_id`` skips committed steps; ``steps``
     runs only some of them (a later call with all steps finishes the run).
     """
@@ -360,40 +361,51 @@ def load_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, per_y
             award_entries_and_rejects = (entries, rejects)
         return award_entries_and_rejects
 
-    def write(table: str, rows: DataFrame, rejects: DataFrame | None = None) -> None:
-        if rejects is not None and not store.done(f"quarantine/{table}", run_id):
-            store.append(f"quarantine/{table}", "quarantine", rejects.withColumn("run_id", F.lit(run_id)), run_id)
+    def write(table: str, rows: DataFrame) -> None:
         store.append(table, table, _new_rows(rows, store.table(table), table), run_id)
 
+    def person_parent(column: str) -> DataFrame:
+        return store.table("person_data").withColumnRenamed("person_id", column)
+
     try:
         for step in LOAD_STEPS:
             if step not in steps or store.done(step, run_id):
                 continue
             if step == "movie_data":
-                write(step, *movie_rows(inputs.movies, inputs.listed))
+                write(step, movie_rows(inputs.movies, inputs.listed)[0])
             elif step == "person_data":
                 write(step, person_rows(*ids()))
             elif step == "actor_data":
-                kept, rejects = actor_rows(inputs.persons, ids()[0], as_of_year)
-                write(step, kept.join(store.table("person_data").withColumnRenamed("person_id", "actor_id"),
-                                      "actor_id", "left_semi"), rejects)
+                kept = actor_rows(inputs.persons, ids()[0], as_of_year)[0]
+                write(step, kept.join(person_parent("actor_id"), "actor_id", "left_semi"))
             elif step == "director_data":
-                kept, rejects = director_rows(inputs.persons, ids()[1])
-                write(step, kept.join(store.table("person_data").withColumnRenamed("person_id", "director_id"),
-                                      "director_id", "left_semi"), rejects)
+                kept = director_rows(inputs.persons, ids()[1])[0]
+                write(step, kept.join(person_parent("director_id"), "director_id", "left_semi"))
             elif step == "movie_cast":
-                write(step, *cast_rows(inputs.credits, store.table("movie_data"), store.table("person_data")))
+                write(step, cast_rows(inputs.credits, store.table("movie_data"), store.table("person_data"))[0])
             elif step == "movie_description":
-                write(step, *description_rows(inputs.movies, store.table("movie_data")))
+                write(step, description_rows(inputs.movies, store.table("movie_data"))[0])
             elif step == "description_postings":
                 write(step, description_postings(store.table("movie_description")))
             elif step == "awards":
-                entries, rejects = award_inputs()
                 stored = store.table("awards")
                 top = stored.agg(F.max("award_id")).first()[0]
-                write(step, award_rows(entries, stored, 0 if top is None else top + 1), rejects)
+                write(step, award_rows(award_inputs()[0], stored, 0 if top is None else top + 1))
             elif step == "movies_awards":
                 write(step, movie_award_rows(award_inputs()[0], store.table("awards")))
+            elif step == "quarantine":
+                rejects = [
+                    movie_rows(inputs.movies, inputs.listed)[1],
+                    actor_rows(inputs.persons, ids()[0], as_of_year)[1],
+                    director_rows(inputs.persons, ids()[1])[1],
+                    cast_rows(inputs.credits, store.table("movie_data"), store.table("person_data"))[1],
+                    description_rows(inputs.movies, store.table("movie_data"))[1],
+                    award_inputs()[1],
+                ]
+                everything = rejects[0]
+                for part in rejects[1:]:
+                    everything = everything.unionByName(part)
+                store.append(step, "quarantine", everything.withColumn("run_id", F.lit(run_id)), run_id)
     finally:
         inputs.release()
         for df in held:

@@ -124,5 +124,6 @@ class CatalogStore:
         record = self.spark.createDataFrame(
             [(step, table, run_id, path, rows, _dt.datetime.now(_dt.timezone.utc))], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        self._known = None
+        if self._known is not None:
+            self._known = self._known + record.collect()
         return rows
