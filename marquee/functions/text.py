@@ -85,9 +85,15 @@ def fold_sql(expr: str) -> str:
     return f"translate(lower({expr}), '{ACCENTED}', '{PLAIN}')"
 
 
-def words_sql(expr: str) -> str:
-    """Distinct searchable words of ``expr`` as SQL text (list functions of DuckDB)."""
+def words_sql(expr: str, distinct: bool = True) -> str:
+    """Searchable words of ``expr`` as SQL text (list functions of DuckDB)."""
     stop = ", ".join(f"'{w}'" for w in STOPWORDS)
-    return (f"list_distinct(list_filter(regexp_extract_all({fold_sql(expr)}, '{WORD_PATTERN}'), "
+    kept = (f"list_filter(regexp_extract_all({fold_sql(expr)}, '{WORD_PATTERN}'), "
             f"lambda t: length(t) BETWEEN {MIN_WORD_LENGTH} AND {MAX_WORD_LENGTH} "
-            f"AND NOT list_contains([{stop}], t)))")
+            f"AND NOT list_contains([{stop}], t))")
+    return f"list_distinct({kept})" if distinct else kept
+
+
+def is_single_keyword_sql(expr: str) -> str:
+    """The keyword check as SQL text (RE2 syntax: ``$`` is the very end)."""
+    return f"coalesce(regexp_matches({expr}, '^[\\p{{L}}\\p{{N}}_-]+$'), false)"

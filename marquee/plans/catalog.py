@@ -431,3 +431,24 @@ def catalog_tables_sql(per_year: int | None = None) -> str:
     text = (files("marquee.plans") / "catalog_tables.sql").read_text()
     cap = "TRUE" if per_year is None else f"pos < {int(per_year)}"
     return text.replace("{listing_cap}", cap).replace("{words_of_description}", words_sql("description"))
+
+
+_TABLE_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ("movie_data", "movie_description", "awards", "movies_awards", "movie_cast",
+              "director_data", "actor_data", "person_data"))
+
+# The catalogue tables, row counts and rejects stated in SQL (DuckDB).
+CAPPED_CATALOG_COUNTS_SQL = catalog_tables_sql(50) + _TABLE_COUNTS
+CATALOG_COUNTS_SQL = catalog_tables_sql(None) + _TABLE_COUNTS
+RELOAD_ADDS_NOTHING_SQL = catalog_tables_sql(None) + _TABLE_COUNTS.replace(
+    "count(*) AS rows", "CAST(count(*) * 0 AS BIGINT) AS added")
+FIRST_50_LISTED_SQL = catalog_tables_sql(None) + "SELECT year, pos, movie_id FROM listed_entries WHERE pos < 50"
+ACTOR_IDS_SQL = catalog_tables_sql(None) + "SELECT person_id FROM actor_ids"
+DIRECTOR_IDS_SQL = catalog_tables_sql(None) + "SELECT director_id FROM director_ids"
+REJECTS_SQL = catalog_tables_sql(None) + "SELECT target, id, reason FROM rejects"
+
+
+def stored_table_sql(table: str) -> str:
+    """SQL for one stored catalogue table of the uncapped load."""
+    return catalog_tables_sql(None) + f"SELECT * FROM {table}"

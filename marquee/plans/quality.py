@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import fold, normalize_name
+from marquee.functions.text import fold_sql
+from marquee.plans.catalog import catalog_tables_sql
 from marquee.plans.catalog import current_award_pages, follow_award_pages, is_first_page, listed_movies
 from marquee.plans.catalog import discover_actor_ids, discover_director_ids, person_rows
 from marquee.sources.raw import (
@@ -27,6 +29,11 @@ from marquee.sources.raw import (
 LATE_AFTER_SECONDS = 3600
 
 
+def utc_day(ts: str):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
 def _empty_body(table: str):
     r = F.col("results")
     if table == "listing_pages" or table == "award_pages":
@@ -76,7 +83,7 @@ def landing_lag_report(raw: RawTables, late_after_seconds: int = LATE_AFTER_SECO
     for name in RAW_TABLES:
         df = raw.table(name).select("fetched_at", "landed_at")
         lag = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
-        parts.append(df.groupBy(F.to_date("fetched_at").alias("day")).agg(
+        parts.append(df.groupBy(utc_day("fetched_at").alias("day")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(lag > late_after_seconds * 1_000_000, 1)).alias("late_rows"),
             F.floor(F.max(lag) / 1_000_000).cast("bigint").alias("max_lag_seconds"),
@@ -218,3 +225,127 @@ def genre_spellings(raw: RawTables) -> DataFrame:
     return g.groupBy(fold("spelling").alias("genre_folded"), "spelling").agg(
         F.countDistinct("movie_id").alias("movies"),
         F.countDistinct(F.when(F.col("i") == 0, F.col("movie_id"))).alias("as_first"))
+
+
+# --------------------------------------------------------------------------
+# The same views restated in plain SQL over the raw tables (DuckDB).
+# --------------------------------------------------------------------------
+
+_CATALOG = catalog_tables_sql(None)
+_RAW_KEYS = (("listing_pages", "url"), ("movie_details", "movie_id"), ("credit_lists", "movie_id"),
+             ("award_pages", "url"), ("person_details", "person_id"))
+_EMPTY = {
+    "listing_pages": "results IS NULL OR len(results) = 0",
+    "movie_details": "results IS NULL",
+    "credit_lists": "results IS NULL OR results.roles IS NULL OR len(results.roles) = 0",
+    "award_pages": "results IS NULL OR len(results) = 0",
+    "person_details": "results IS NULL",
+}
+
+RESPONSE_DECODE_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS responses, count(*) FILTER (WHERE {_EMPTY[t]}) AS empty_bodies, "
+    f"count(DISTINCT {k}) AS distinct_keys FROM {t}" for t, k in _RAW_KEYS)
+
+DUPLICATE_FETCHES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(sum(n) AS BIGINT) AS rows, count(*) AS keys,
+       count(*) FILTER (WHERE n >= 2) AS refetched_keys, CAST(sum(same) AS BIGINT) AS same_content_rows
+FROM (SELECT {k}, sum(n) AS n, sum(n - 1) AS same
+      FROM (SELECT {k}, results, count(*) AS n FROM {t} GROUP BY {k}, results) GROUP BY {k})"""
+    for t, k in _RAW_KEYS)
+
+LANDING_LAG_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000) AS late_rows,
+       CAST(floor(max(epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM {t} GROUP BY 2""" for t, _ in _RAW_KEYS)
+
+CURRENT_MOVIE_DETAILS_SQL = _CATALOG.replace(
+    "SELECT movie_id, results FROM (\n        SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC)"
+    " AS rn FROM movie_details)",
+    "SELECT movie_id, fetched_at, results FROM (\n        SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY"
+    " fetched_at DESC) AS rn FROM movie_details)") + """
+SELECT movie_id, fetched_at, results.title AS title, list_transform(results.gen, lambda g: g.genre) AS genres,
+       results.year AS year, results.movie_length AS movie_length, results.rating AS rating,
+       results.description AS description
+FROM movies_cur"""
+
+MOVIE_DETAIL_HISTORY_SQL = """
+WITH fetches AS (
+    SELECT DISTINCT ON (movie_id, fetched_at) movie_id, fetched_at, results FROM movie_details
+),
+content AS (
+    SELECT *, {'none': results IS NULL, 'title': results.title, 'gen': results.gen, 'year': results.year,
+               'movie_length': results.movie_length, 'rating': results.rating,
+               'description': results.description} AS c
+    FROM fetches
+),
+marked AS (SELECT *, lag(c) OVER (PARTITION BY movie_id ORDER BY fetched_at) AS prev FROM content),
+starts AS (SELECT * FROM marked WHERE prev IS NULL OR prev IS DISTINCT FROM c)
+SELECT movie_id, CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS valid_from,
+       lead(fetched_at) OVER w AS valid_to, results.rating AS rating, results.title AS title
+FROM starts WINDOW w AS (PARTITION BY movie_id ORDER BY fetched_at)"""
+
+RATING_REVISIONS_SQL = """
+WITH rated AS (
+    SELECT DISTINCT movie_id, fetched_at, results.rating AS rating FROM movie_details WHERE results.rating IS NOT NULL
+),
+marked AS (
+    SELECT *, CASE WHEN lag(rating) OVER (PARTITION BY movie_id ORDER BY fetched_at) <> rating THEN 1 ELSE 0 END
+        AS chg
+    FROM rated
+)
+SELECT movie_id, arg_min(rating, fetched_at) AS first_rating, arg_max(rating, fetched_at) AS last_rating,
+       CAST(sum(chg) AS INTEGER) AS changes,
+       round(arg_max(rating, fetched_at) - arg_min(rating, fetched_at), 1) AS delta
+FROM marked GROUP BY movie_id HAVING count(DISTINCT rating) >= 2"""
+
+FOLLOWED_AWARD_PAGES_SQL = _CATALOG + """
+SELECT movie_id, page_no, pos, event_name, award, outcome FROM award_entries"""
+
+AWARD_CHAIN_GAPS_SQL = _CATALOG + """,
+per_chain AS (
+    SELECT movie_id, chain, any_value(expected) AS expected, sum(coalesce(len(results), 0)) AS reached,
+           count(*) AS pages_reached
+    FROM reached_pages GROUP BY movie_id, chain
+),
+urls AS (SELECT movie_id, count(*) AS n FROM pages_cur GROUP BY movie_id)
+SELECT p.movie_id, CAST(p.expected AS INTEGER) AS expected, CAST(p.reached AS BIGINT) AS reached, p.pages_reached,
+       u.n - p.pages_reached AS unreachable_pages
+FROM per_chain p JOIN urls u ON u.movie_id = p.movie_id
+WHERE p.expected > 0 AND p.reached < p.expected"""
+
+AWARD_CRAWL_FRONTIER_SQL = _CATALOG + """,
+tails AS (
+    SELECT f.movie_id, w.chain, arg_max(w.url, w.step) AS url, count(*) AS pages_reached
+    FROM walk w JOIN pages_cur f ON f.url = w.chain GROUP BY f.movie_id, w.chain
+)
+SELECT t.movie_id, p.next AS missing_url, t.pages_reached
+FROM tails t JOIN pages_cur p ON p.url = t.url
+WHERE p.next IS NOT NULL AND p.next NOT IN (SELECT url FROM pages_cur)"""
+
+MISSING_REQUESTS_SQL = _CATALOG + """
+SELECT 'movie' AS kind, movie_id AS id FROM listed WHERE movie_id NOT IN (SELECT movie_id FROM movie_details)
+UNION ALL
+SELECT 'credits', movie_id FROM listed WHERE movie_id NOT IN (SELECT movie_id FROM credit_lists)
+UNION ALL
+SELECT 'awards', movie_id FROM listed
+WHERE movie_id NOT IN (SELECT movie_id FROM award_pages WHERE NOT regexp_matches(url, '[?&]page='))
+UNION ALL
+SELECT 'person', person_id FROM person_data WHERE person_id NOT IN (SELECT person_id FROM person_details)"""
+
+ORPHAN_LINKS_SQL = _CATALOG + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{rel}' AS relation, count(*) AS orphans FROM {child} "
+    f"WHERE {col} NOT IN (SELECT {key} FROM {parent})"
+    for rel, child, col, parent, key in ORPHAN_RELATIONS)
+
+NAMESAKE_GROUPS_SQL = _CATALOG + r"""
+SELECT name_norm, count(*) AS people, list_sort(list(person_id)) AS person_ids
+FROM (SELECT person_id, trim(regexp_replace(lower(results.name), '\s+', ' ', 'g')) AS name_norm
+      FROM persons_cur WHERE results.name IS NOT NULL)
+GROUP BY name_norm HAVING count(*) >= 2"""
+
+GENRE_SPELLINGS_SQL = _CATALOG + f"""
+SELECT {fold_sql('g.genre')} AS genre_folded, g.genre AS spelling, count(DISTINCT movie_id) AS movies,
+       count(DISTINCT movie_id) FILTER (WHERE i = 1) AS as_first
+FROM (SELECT movie_id, unnest(results.gen) AS g, generate_subscripts(results.gen, 1) AS i FROM movies_cur)
+WHERE g.genre IS NOT NULL GROUP BY 1, 2"""

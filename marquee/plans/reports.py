@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import fold, rounded_mean
+from marquee.functions.text import fold_sql
+from marquee.plans.catalog import catalog_tables_sql
 
 # Genres and events the reports accept as parameters.
 GENRES = ("Adventure", "Family", "Fantasy", "Crime", "Drama", "Comedy", "Thriller")
@@ -111,3 +113,73 @@ def event_winners(t, event: str, k: int = 5) -> DataFrame:
     m = t.table("movie_data").join(wins_per_movie(t, event), "movie_id").where(F.col("wins") >= 1)
     return (m.orderBy(F.desc("wins"), "movie_id").limit(k)
             .select(F.col("title").alias("movie_name"), "movie_id", "wins"))
+
+
+# --------------------------------------------------------------------------
+# The reports restated in plain SQL over the raw tables (DuckDB dialect),
+# with the parameters the scheduled jobs use. Tests compare them with the
+# Spark reports.
+# --------------------------------------------------------------------------
+
+_F = fold_sql
+_CATALOG = catalog_tables_sql(None)
+_WINS = f""",
+wins AS (
+    SELECT ma.movie_id, count(*) AS wins FROM movies_awards ma JOIN awards a ON a.award_id = ma.award_id
+    WHERE {_F('a.outcome')} = 'winner' GROUP BY ma.movie_id
+)"""
+
+TOP_GENRES_SQL = _CATALOG + f"""
+SELECT genre, number_of_movies FROM (
+    SELECT {_F('genre')} AS g, min(genre) AS genre, count(*) AS number_of_movies
+    FROM movie_data WHERE year >= 2017 AND rating >= 7 GROUP BY 1)
+ORDER BY number_of_movies DESC, g ASC NULLS LAST LIMIT 3"""
+
+AWARD_WINNERS_IN_DRAMA_SQL = _CATALOG + _WINS + f"""
+SELECT title, movie_id FROM movie_data
+WHERE {_F('genre')} = {_F("'Drama'")} AND rating >= 7
+  AND movie_id IN (SELECT movie_id FROM wins WHERE wins >= 3)
+ORDER BY {_F('title')}, title, movie_id LIMIT 10"""
+
+AVG_LENGTH_BY_GENRE_SQL = _CATALOG + f"""
+SELECT genre, average_movie_length_in_minutes FROM (
+    SELECT {_F('genre')} AS g, min(genre) AS genre,
+           CASE WHEN count(length) > 0 THEN round(CAST(sum(length) AS DOUBLE) / count(length), 4) END
+               AS average_movie_length_in_minutes
+    FROM movie_data
+    WHERE rating >= 7 AND movie_id IN (SELECT movie_id FROM movies_awards GROUP BY movie_id HAVING count(*) >= 3)
+    GROUP BY 1)
+ORDER BY g ASC NULLS LAST"""
+
+RANK_DIRECTORS_SQL = _CATALOG + f""",
+eligible AS (
+    SELECT person_id FROM movie_cast GROUP BY person_id
+    HAVING count(*) >= 5 AND bool_or(coalesce({_F('role')} = 'director', false))
+),
+directed AS (
+    SELECT c.person_id, round(CAST(sum(m.rating) AS DOUBLE) / count(m.rating), 4) AS avg_rating
+    FROM movie_cast c JOIN movie_data m ON m.movie_id = c.movie_id
+    WHERE {_F('c.role')} = 'director' GROUP BY c.person_id
+)
+SELECT d.full_name, d.director_id, x.avg_rating
+FROM director_data d JOIN directed x ON x.person_id = d.director_id
+WHERE d.director_id IN (SELECT person_id FROM eligible)
+ORDER BY x.avg_rating ASC NULLS LAST, d.director_id LIMIT 5"""
+
+ACTORS_AGED_30_TO_50_SQL = _CATALOG + _WINS + """,
+per_person AS (
+    SELECT c.person_id, CAST(sum(w.wins) AS BIGINT) AS wins
+    FROM movie_cast c JOIN wins w ON w.movie_id = c.movie_id GROUP BY c.person_id HAVING sum(w.wins) >= 3
+)
+SELECT a.full_name, a.actor_id, p.wins FROM actor_data a JOIN per_person p ON p.person_id = a.actor_id
+WHERE a.age BETWEEN 30 AND 50
+ORDER BY p.wins DESC, a.actor_id LIMIT 20"""
+
+BAFTA_WINNERS_SQL = _CATALOG + f""",
+event_wins AS (
+    SELECT ma.movie_id, count(*) AS wins FROM movies_awards ma JOIN awards a ON a.award_id = ma.award_id
+    WHERE {_F('a.event_name')} = {_F("'BAFTA Awards'")} AND {_F('a.outcome')} = 'winner'
+    GROUP BY ma.movie_id
+)
+SELECT m.title AS movie_name, m.movie_id, w.wins FROM movie_data m JOIN event_wins w ON w.movie_id = m.movie_id
+WHERE w.wins >= 1 ORDER BY w.wins DESC, m.movie_id LIMIT 5"""
