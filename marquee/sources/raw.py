@@ -30,6 +30,22 @@ FETCH_KEYS = {
     "person_details": "person_id",
 }
 
+# Schemas of the landed responses; streaming sources need them up front.
+RAW_SCHEMAS = {
+    "listing_pages": "fetch_id bigint, year int, page int, url string, fetched_at timestamp, "
+                     "landed_at timestamp, results array<struct<imdb_id: string>>",
+    "movie_details": "movie_id string, fetched_at timestamp, landed_at timestamp, "
+                     "results struct<title: string, gen: array<struct<genre: string>>, year: int, "
+                     "movie_length: int, rating: double, description: string>",
+    "credit_lists": "movie_id string, fetched_at timestamp, landed_at timestamp, "
+                    "results struct<roles: array<struct<role: string, actor: struct<imdb_id: string>>>>",
+    "award_pages": "fetch_id bigint, movie_id string, url string, next string, count int, fetched_at timestamp, "
+                   "results array<struct<event_name: string, award: string, type: string>>, landed_at timestamp",
+    "person_details": "person_id string, fetched_at timestamp, landed_at timestamp, "
+                      "results struct<name: string, birth_date: string>",
+    "search_terms": "term_id bigint, request_id bigint, pos int, keyword string, requested_at timestamp",
+}
+
 FIRST_YEAR = 2010
 LAST_YEAR = 2021
 
