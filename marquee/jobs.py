@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from marquee.plans import analytics, catalog, graph, quality, reports, search
 from marquee.plans.workspace import INITIAL_RUN, catalog_for, catalog_root
+from marquee.session import work_dir
+from marquee.streaming import jobs as streams
 from marquee.functions import is_single_keyword
 from marquee.sources.raw import RawTables, current_credit_responses, listed_movies
 from marquee.sources.store import CatalogStore
@@ -287,3 +289,49 @@ def separation_degrees(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def person_rank(spark: SparkSession, raw_root: str) -> DataFrame:
     return graph.person_rank(catalog_for(spark, raw_root))
+
+
+# -- streaming ----------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, raw_root: str, name: str) -> tuple[str, str]:
+    """Sink and checkpoint folders of one streaming job over one raw folder."""
+    base = catalog_root(spark, raw_root, None, f"stream-{name}")
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_wins_by_event(spark: SparkSession, raw_root: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, raw_root, "wins-by-event")
+    return streams.run_wins_by_event(spark, raw_root, sink, ckpt)
+
+
+def stream_keyword_counts_hourly(spark: SparkSession, raw_root: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, raw_root, "keyword-hours")
+    return streams.run_keyword_counts_hourly(spark, raw_root, sink, ckpt)
+
+
+def stream_late_arrivals(spark: SparkSession, raw_root: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, raw_root, "late-arrivals")
+    return streams.run_late_arrivals(spark, raw_root, sink, ckpt)
+
+
+def stream_rating_changes(spark: SparkSession, raw_root: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, raw_root, "rating-changes")
+    return streams.run_rating_changes(spark, raw_root, sink, ckpt)
+
+
+def stream_person_upserts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """actor_data kept current from landing person responses."""
+    sink, ckpt = _stream_dirs(spark, raw_root, "person-upserts")
+    return streams.run_person_upserts(spark, raw_root, sink, ckpt)[0]
+
+
+def stream_search_answers(spark: SparkSession, raw_root: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, raw_root, "search-answers")
+    postings = catalog_for(spark, raw_root).table("description_postings")
+    return streams.run_search_answers(spark, raw_root, postings, sink, ckpt)
+
+
+def stream_ingest_responses(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Responses landed through streams, then the catalogue brought up to date: rows per table."""
+    base = catalog_root(spark, raw_root, None, "stream-ingest")
+    return streams.run_ingest(spark, raw_root, f"{base}/landed", f"{base}/checkpoints", f"{base}/catalog")

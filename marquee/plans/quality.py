@@ -259,6 +259,11 @@ LANDING_LAG_SQL = "\nUNION ALL\n".join(
        CAST(floor(max(epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS max_lag_seconds
 FROM {t} GROUP BY 2""" for t, _ in _RAW_KEYS)
 
+LATE_ROWS_PER_DAY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000) AS late_rows
+FROM {t} GROUP BY 2""" for t, _ in _RAW_KEYS)
+
 CURRENT_MOVIE_DETAILS_SQL = _CATALOG.replace(
     "SELECT movie_id, results FROM (\n        SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC)"
     " AS rn FROM movie_details)",

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC days, adaptive re-planning with skew-join
@@ -48,3 +52,21 @@ def work_dir(spark: SparkSession) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs with pandas functions need it there. Where the package is already
+    installed on the executors this only adds a small archive; otherwise it
+    plays the part of ``--py-files``. Done once per Spark context.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_marquee_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="marquee-py-")
+    archive = shutil.make_archive(os.path.join(staging, "marquee"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="marquee")
+    sc.addPyFile(archive)
+    sc._marquee_shipped = True
