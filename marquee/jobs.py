@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import analytics, catalog, graph, quality, reports, search
+from marquee.plans import analytics, catalog, graph, models, quality, reports, search
 from marquee.plans.workspace import INITIAL_RUN, catalog_for, catalog_root
 from marquee.session import work_dir
 from marquee.streaming import jobs as streams
@@ -291,6 +291,28 @@ def person_rank(spark: SparkSession, raw_root: str) -> DataFrame:
     return graph.person_rank(catalog_for(spark, raw_root))
 
 
+# -- models -------------------------------------------------------------------
+
+def predict_genre(spark: SparkSession, raw_root: str) -> DataFrame:
+    return models.predict_genre(catalog_for(spark, raw_root))
+
+
+def predict_rating(spark: SparkSession, raw_root: str) -> DataFrame:
+    return models.predict_rating(catalog_for(spark, raw_root))
+
+
+def predict_award_win(spark: SparkSession, raw_root: str) -> DataFrame:
+    return models.predict_award_win(catalog_for(spark, raw_root))
+
+
+def description_topics(spark: SparkSession, raw_root: str) -> DataFrame:
+    return models.description_topics(catalog_for(spark, raw_root))
+
+
+def near_duplicate_descriptions(spark: SparkSession, raw_root: str) -> DataFrame:
+    return models.near_duplicate_descriptions(catalog_for(spark, raw_root))
+
+
 # -- streaming ----------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, raw_root: str, name: str) -> tuple[str, str]:
