@@ -13,7 +13,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 TABLE_SCHEMAS = {
@@ -121,9 +121,9 @@ class CatalogStore:
         path = f"{self.root}/{table}/{run_id}-{step.replace('/', '_')}-{uuid.uuid4().hex[:12]}"
         out.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.schema(schema).parquet(path).count()
-        record = self.spark.createDataFrame(
-            [(step, table, run_id, path, rows, _dt.datetime.now(_dt.timezone.utc))], _COMMIT_SCHEMA)
+        values = (step, table, run_id, path, rows, _dt.datetime.now(_dt.timezone.utc))
+        record = self.spark.createDataFrame([values], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         if self._known is not None:
-            self._known = self._known + record.collect()
+            self._known = self._known + [Row(**dict(zip(record.columns, values)))]
         return rows
