@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def follow_links(nodes: DataFrame, starts: DataFrame, node: str = "url", link: str = "next",
-                 chain: str = "chain", checkpoint_every: int = 8) -> DataFrame:
+                 chain: str = "chain", hops_per_job: int = 1, checkpoint_every: int = 8) -> DataFrame:
     """Walk each chain from its start node along ``link``: chain, node, step.
 
     ``nodes`` has one row per node with the node it links to (or null).
@@ -18,12 +18,13 @@ def follow_links(nodes: DataFrame, starts: DataFrame, node: str = "url", link: s
     step 1.
 
     Every step is one distributed join of the frontier (at most one row
-    per chain, carrying the nodes its chain has visited) with the links,
-    and one job to count it. A step depends only on the previous frontier;
-    every ``checkpoint_every`` steps the frontier and the rows reached so
-    far are checkpointed to the shared checkpoint folder, so the plan does
-    not grow with chain length and a lost executor repeats at most those
-    steps. The visited list of a chain is as long as the chain itself.
+    per chain, carrying the nodes its chain has visited) with the links;
+    ``hops_per_job`` steps share one job. A round depends only on the
+    previous frontier; every ``checkpoint_every`` rounds the frontier and
+    the rows reached so far are checkpointed to the shared checkpoint
+    folder, so the plan does not grow with chain length and a lost executor
+    repeats at most those rounds. The visited list of a chain is as long as
+    the chain itself.
     """
     links = nodes.select(F.col(node).alias("_from"), F.col(link).alias("_to")).where(F.col("_to").isNotNull())
     landed = nodes.select(F.col(node).alias("_to"))
@@ -31,23 +32,29 @@ def follow_links(nodes: DataFrame, starts: DataFrame, node: str = "url", link: s
 
     frontier = starts.select(F.col(chain), F.col(node), F.lit(1).alias("step"),
                              F.array(F.col(node)).alias("_path")).checkpoint()
+    frontier_step = 1
     done: list[DataFrame] = []
     pending: list[DataFrame] = [frontier]
-    steps = 0
+    rounds = 0
     while True:
-        step = (frontier.join(links, frontier[node] == links["_from"])
-                .where(~F.array_contains("_path", F.col("_to")))
-                .select(F.col(chain), F.col("_to").alias(node), (F.col("step") + 1).alias("step"),
-                        F.array_append("_path", F.col("_to")).alias("_path"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        if step.count() == 0:
-            step.unpersist()
+        # Several hops per job; chains that stop early simply yield no more rows.
+        hop, hops = frontier, []
+        for _ in range(hops_per_job):
+            hop = (hop.join(links, hop[node] == links["_from"])
+                   .where(~F.array_contains("_path", F.col("_to")))
+                   .select(F.col(chain), F.col("_to").alias(node), (F.col("step") + 1).alias("step"),
+                           F.array_append("_path", F.col("_to")).alias("_path")))
+            hops.append(hop)
+        reached = _union(hops).persist(StorageLevel.MEMORY_AND_DISK)
+        if reached.count() == 0:
+            reached.unpersist()
             break
-        steps += 1
-        pending.append(step)
-        frontier = step
-        if steps % checkpoint_every == 0:
-            frontier = step.checkpoint()
+        rounds += 1
+        pending.append(reached)
+        frontier_step += hops_per_job
+        frontier = reached.where(F.col("step") == frontier_step)
+        if rounds % checkpoint_every == 0:
+            frontier = frontier.checkpoint()
             done.append(_union(pending).drop("_path").checkpoint())
             for df in pending:
                 df.unpersist()
