@@ -198,10 +198,14 @@ def description_rows(movies: DataFrame, stored_movies: DataFrame):
 
 
 def description_postings(descriptions: DataFrame) -> DataFrame:
-    """Word index: one row per distinct (token, movie_id) of non-null descriptions."""
+    """Word index: one row per distinct (token, movie_id) of non-null descriptions.
+
+    ``descriptions`` holds one row per movie (its primary key), and the words
+    of one description are already distinct, so no shuffle is needed to
+    de-duplicate the index.
+    """
     return (descriptions.where(F.col("description").isNotNull())
-            .select(F.explode(words("description")).alias("token"), "movie_id")
-            .distinct())
+            .select(F.explode(words("description")).alias("token"), "movie_id"))
 
 
 # --------------------------------------------------------------------------

@@ -10,6 +10,7 @@ committed. A call after an interrupted load finishes that load.
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,15 @@ from marquee.sources.store import CatalogStore
 
 INITIAL_RUN = "initial"
 
+# One load at a time per catalogue folder within this process.
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(root: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(root, threading.Lock())
+
 
 def catalog_root(spark: SparkSession, raw_root: str, per_year: int | None = None, purpose: str = "catalog") -> str:
     key = hashlib.sha1(f"{raw_root.rstrip('/')}|{per_year}|{purpose}".encode()).hexdigest()[:16]
@@ -32,7 +42,9 @@ def catalog_for(spark: SparkSession, raw_root: str, per_year: int | None = None,
 
     ``purpose`` keeps catalogues that a job modifies apart from the shared one.
     """
-    store = CatalogStore(spark, catalog_root(spark, raw_root, per_year, purpose))
-    if not all(store.done(step, INITIAL_RUN) for step in LOAD_STEPS):
-        load_catalog(spark, RawTables(spark, raw_root), store, per_year=per_year, run_id=INITIAL_RUN)
-    return store
+    root = catalog_root(spark, raw_root, per_year, purpose)
+    with _lock_for(root):
+        store = CatalogStore(spark, root)
+        if not all(store.done(step, INITIAL_RUN) for step in LOAD_STEPS):
+            load_catalog(spark, RawTables(spark, raw_root), store, per_year=per_year, run_id=INITIAL_RUN)
+    return CatalogStore(spark, root)
