@@ -166,3 +166,25 @@ def test_models_score_every_row(small_catalog):
     topics = models.description_topics(small_catalog)
     described = small_catalog.table("movie_description").where(F.col("description").isNotNull()).count()
     assert topics.count() == described
+
+
+def test_sampled_profile_within_confidence(spark):
+    raw = RawTables(spark, data_dir("sf0.01"))
+    fraction = 0.3
+    got = {r.year: r for r in analytics.sampled_catalog_profile(raw, fraction=fraction).collect()}
+    full = (raw.movie_details.select(F.col("results.year").alias("year"), F.col("results.rating").alias("rating"))
+            .groupBy("year").agg(F.count(F.lit(1)).alias("n"),
+                                 F.avg(F.col("rating").isNull().cast("double")).alias("share"),
+                                 F.avg("rating").alias("mean"), F.stddev("rating").alias("sd")).collect())
+    z = 2.576
+    for row in full:
+        sample = got.get(row.year)
+        if sample is None:
+            continue
+        m = sample.sampled_rows
+        assert abs(m - fraction * row.n) <= z * (row.n * fraction * (1 - fraction)) ** 0.5 + 1
+        spread = z * (row.share * (1 - row.share) / m) ** 0.5 + 1.0 / m
+        assert abs(sample.null_rating_share - row.share) <= spread
+        if sample.mean_rating is not None and row.sd:
+            rated = max(1, round(m * (1 - sample.null_rating_share)))
+            assert abs(sample.mean_rating - row.mean) <= z * row.sd / rated ** 0.5 + 1e-9
