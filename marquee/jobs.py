@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from marquee.plans import analytics, catalog, graph, models, quality, reports, search
 from marquee.plans.workspace import INITIAL_RUN, catalog_for, catalog_root
-from marquee.session import work_dir
 from marquee.streaming import jobs as streams
 from marquee.functions import is_single_keyword
 from marquee.sources.raw import RawTables, current_credit_responses, listed_movies

@@ -2,8 +2,8 @@
 description topics, and near-copy descriptions.
 
 Training and scoring run as Spark ML pipelines (distributed aggregation of
-gradients and statistics), with the searchable words of descriptions as
-hashed term-frequency features. Every model trains on a fixed half of the
+gradients and statistics), with the searchable words of titles and
+descriptions as count features. Every model trains on a fixed half of the
 movies, chosen by a hash of movie_id, and scores every row.
 """
 
@@ -13,12 +13,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
-    IDF,
     CountVectorizer,
-    HashingTF,
     IndexToString,
     OneHotEncoder,
-    StandardScaler,
     StringIndexer,
     VectorAssembler,
 )
@@ -30,7 +27,6 @@ from pyspark.sql import functions as F
 from marquee.functions import fold, words
 from marquee.plans.analytics import award_counts_per_movie
 
-TEXT_FEATURES = 1 << 16
 UNKNOWN = "(unknown)"
 
 
@@ -52,11 +48,6 @@ def _movies_with_text(t) -> DataFrame:
                                             F.array().cast("array<string>")))
 
 
-def _text_stages(prefix: str = "") -> list:
-    return [HashingTF(inputCol="words", outputCol=f"{prefix}tf", numFeatures=TEXT_FEATURES),
-            IDF(inputCol=f"{prefix}tf", outputCol=f"{prefix}text", minDocFreq=2)]
-
-
 def predict_genre(t) -> DataFrame:
     """movie_id, predicted_genre (a folded genre seen in training) for every stored movie.
 
@@ -112,16 +103,13 @@ def predict_award_win(t) -> DataFrame:
     """
     awards = t.table("awards").select("award_id", fold("event_name").alias("event_f"),
                                       fold("award").alias("award_f"), fold("outcome").alias("outcome_f"))
-    movies = t.table("movie_data").select(
-        "movie_id", F.coalesce(fold("genre"), F.lit(UNKNOWN)).alias("genre_f"),
-        F.col("year").cast("double").alias("year_f"), F.col("length").cast("double").alias("length_f"),
-        F.col("rating").cast("double").alias("rating_f"), F.lit(1.0).alias("stored_f"))
-    links = (t.table("movies_awards").join(awards, "award_id").join(movies, "movie_id", "left")
-             .select("movie_id", "award_id", F.coalesce(F.col("outcome_f") == "winner", F.lit(False)).cast("double").alias("label"),
+    stored = t.table("movie_data").select("movie_id", F.lit(1.0).alias("stored_f"))
+    links = (t.table("movies_awards").join(awards, "award_id").join(stored, "movie_id", "left")
+             .select("movie_id", "award_id",
+                     F.coalesce(F.col("outcome_f") == "winner", F.lit(False)).cast("double").alias("label"),
                      F.coalesce("event_f", F.lit(UNKNOWN)).alias("event_f"),
                      F.coalesce("award_f", F.lit(UNKNOWN)).alias("award_f"),
-                     F.coalesce("genre_f", F.lit(UNKNOWN)).alias("genre_f"),
-                     *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("year_f", "length_f", "rating_f", "stored_f")]))
+                     F.coalesce("stored_f", F.lit(0.0)).alias("stored_f")))
     train = links.where(training_half("movie_id"))
     cats = ["event_f", "award_f"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]

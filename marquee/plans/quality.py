@@ -23,7 +23,6 @@ from marquee.sources.raw import (
     current_credit_responses,
     current_movie_responses,
     current_person_responses,
-    latest_per_key,
 )
 
 LATE_AFTER_SECONDS = 3600
