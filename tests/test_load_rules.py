@@ -185,3 +185,31 @@ def test_interrupted_load_resumes_to_the_same_tables(spark, scenario, scratch_di
                   "director_data", "actor_data", "person_data"):
         assert rows(store.table(table), *store.table(table).columns) == \
             rows(full.table(table), *full.table(table).columns), table
+
+
+def test_reload_over_grown_input_keeps_ids_and_rows(spark, scratch_dir):
+    first = os.path.join(scratch_dir, "first")
+    write_raw(spark, first,
+              listing_pages=[listing(2016, ["tt1"])],
+              movie_details=[movie("tt1", rating=7.0)],
+              award_pages=[award_page("tt1", [("Fest", "Best Picture", "Winner"), ("Fest", "Best Song", "Nominee")])])
+    store = CatalogStore(spark, os.path.join(scratch_dir, "catalog"))
+    catalog.load_catalog(spark, RawTables(spark, first), store, per_year=None, run_id="one")
+    # Later input: tt1 refetched with another rating, a new movie and a new award.
+    grown = os.path.join(scratch_dir, "grown")
+    write_raw(spark, grown,
+              listing_pages=[listing(2016, ["tt2", "tt1"])],
+              movie_details=[movie("tt1", rating=7.0), movie("tt1", rating=9.0, minute=30), movie("tt2", rating=8.0)],
+              award_pages=[award_page("tt1", [("Fest", "Best Picture", "Winner"), ("Fest", "Best Song", "Nominee")]),
+                           award_page("tt2", [("Other Fest", "Best Cast", "Winner"),
+                                              ("Fest", "Best Picture", "Winner")], fetch_id=2)])
+    catalog.load_catalog(spark, RawTables(spark, grown), store, per_year=None, run_id="two")
+    assert rows(store.table("awards"), "award_id", "event_name", "award", "outcome") == [
+        (0, "Fest", "Best Picture", "Winner"), (1, "Fest", "Best Song", "Nominee"),
+        (2, "Other Fest", "Best Cast", "Winner")]
+    assert rows(store.table("movies_awards"), "movie_id", "award_id") == [
+        ("tt1", 0), ("tt1", 1), ("tt2", 0), ("tt2", 2)]
+    ratings = {r.movie_id: float(r.rating) for r in store.table("movie_data").collect()}
+    assert ratings == {"tt1": 7.0, "tt2": 8.0}
+    added = {r.table_name: r.added for r in catalog.added_rows(store, "two").collect()}
+    assert added["movie_data"] == 1 and added["awards"] == 1 and added["movies_awards"] == 2
