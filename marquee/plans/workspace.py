@@ -4,13 +4,15 @@ Reports, search, graph and model jobs read the stored catalogue of a raw
 folder. ``catalog_for`` keeps one catalogue per raw folder and listing cap
 under the shared work folder (``spark.checkpoint.dir``); the first call
 runs the load, and later calls reuse it once every load step has
-committed. A call after an interrupted load finishes that load.
+committed. A call after an interrupted load finishes that load. The key
+includes a fingerprint of the load code, so a changed load starts afresh.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -31,8 +33,24 @@ def _lock_for(root: str) -> threading.Lock:
         return _LOCKS.setdefault(root, threading.Lock())
 
 
+def _load_code_version() -> str:
+    """Fingerprint of the code that decides what the load stores.
+
+    A catalogue built by other load code is never reused.
+    """
+    digest = hashlib.sha1()
+    package = Path(__file__).resolve().parents[1]
+    for part in ("plans/catalog.py", "plans/catalog_tables.sql", "sources/raw.py", "sources/store.py",
+                 "functions/text.py", "functions/values.py", "operators/chains.py", "operators/ids.py"):
+        digest.update((package / part).read_bytes())
+    return digest.hexdigest()[:12]
+
+
+LOAD_CODE_VERSION = _load_code_version()
+
+
 def catalog_root(spark: SparkSession, raw_root: str, per_year: int | None = None, purpose: str = "catalog") -> str:
-    key = hashlib.sha1(f"{raw_root.rstrip('/')}|{per_year}|{purpose}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{raw_root.rstrip('/')}|{per_year}|{purpose}|{LOAD_CODE_VERSION}".encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/marquee/{purpose}-{key}"
 
 
