@@ -1,0 +1 @@
+"""Reusable distributed operators: chain following and dense sequential IDs."""

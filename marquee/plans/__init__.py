@@ -1,0 +1 @@
+"""Jobs as DataFrame plans: load, reports, search, analytics, quality, graph, models."""

@@ -1,0 +1 @@
+"""Raw response tables (sources) and the append-only catalogue store (sink)."""

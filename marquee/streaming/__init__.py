@@ -1,0 +1 @@
+"""Structured Streaming jobs over responses as they land."""
