@@ -13,7 +13,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 TABLE_SCHEMAS = {
@@ -119,10 +119,9 @@ class CatalogStore:
             # No partition count: adaptive execution sizes the range partitions.
             out = out.repartitionByRange(*cluster).sortWithinPartitions(*cluster)
         path = f"{self.root}/{table}/{run_id}-{step.replace('/', '_')}-{uuid.uuid4().hex[:12]}"
-        # The row count is observed while the batch is written: no second job.
-        observed = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-        out.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(observed.get["rows"])
+        out.write.mode("errorifexists").parquet(path)
+        # Counting the written files reads only their Parquet footers.
+        rows = self.spark.read.schema(schema).parquet(path).count()
         values = (step, table, run_id, path, rows, _dt.datetime.now(_dt.timezone.utc))
         record = self.spark.createDataFrame([values], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
