@@ -48,11 +48,6 @@ DIRECTOR_CREDIT_CAP = 3
 CAST_CREDIT_CAP = 8
 RATING_ABOVE = 6
 BLOCKED_AWARD_WORD = "worst"
-# Reject reasons, in the order a row with several faults is reported.
-REJECT_REASONS = (
-    "null_results", "null_rating", "empty_genre", "null_title", "title_too_long",
-    "description_too_long", "null_award", "null_name", "name_too_long", "role_too_long",
-)
 
 
 def _reject_rows(df: DataFrame, target: str, id_col: str) -> DataFrame:
