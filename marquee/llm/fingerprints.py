@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -122,7 +123,7 @@ def covered(flags: np.ndarray, total: int, width: int) -> np.ndarray:
     steps = np.zeros(total + 1, np.int32)
     at = np.flatnonzero(flags)
     steps[at] += 1
-    np.subtract.at(steps, at + width, 1)
+    steps[at + width] -= 1
     return np.cumsum(steps[:-1]) > 0
 
 
@@ -130,7 +131,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 4 <<
     """Cut record batches so that the texts of each piece stay near
     ``most_bytes``; a longer text forms its own piece."""
     for batch in batches:
-        sizes = np.asarray(pa.compute.binary_length(batch[text].cast(pa.large_binary())).fill_null(0))
+        sizes = np.asarray(pc.binary_length(batch[text].cast(pa.large_binary())).fill_null(0))
         if not len(sizes):
             continue
         piece = np.cumsum(sizes) // most_bytes

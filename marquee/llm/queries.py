@@ -3,10 +3,10 @@ the whole table, with results reduced to counts and digests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, exact, language, mixing, secrets
+from marquee.llm import bpe, exact, language, mixing, parsing, passages, secrets
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -41,3 +41,20 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose texts are equal without white space."""
     return exact.exact_duplicates(_documents(spark, root))
+
+
+def _removed() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed")
+
+
+def repeated_byte_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the 50-byte strings that an earlier document holds."""
+    found = parsing.repeated_strings(_documents(spark, root))
+    return found.select("doc_id", "n_bytes", _removed(), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the 20-word passages that were seen before."""
+    found = passages.repeated_passages(_documents(spark, root))
+    return found.select("doc_id", "n_words", _removed(), F.sha2("kept", 256).alias("kept_sha256"))
