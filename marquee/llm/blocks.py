@@ -15,14 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2 << 20
 
-
-def in_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int) -> tuple[DataFrame, int]:
     """(doc_id, text, block) of every row, and the bytes of all texts."""
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(total // BLOCK_BYTES + 1))), total
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(total // block_bytes + 1))), total
 
 
 def by_id(table: pa.Table) -> pa.Table:

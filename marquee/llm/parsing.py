@@ -25,6 +25,8 @@ from marquee.llm.fingerprints import BYTE_VALUES, Texts, covered, prefix_sums, r
 from marquee.llm.passages import removed_spans
 from marquee.session import ship_package
 
+# A task needs about a hundred bytes for each byte of its block.
+BLOCK_BYTES = 1 << 20
 # Text bytes whose phrases one owner holds; about a million phrases.
 OWNER_BYTES = 12 << 20
 # What an owner says about a phrase.
@@ -88,7 +90,7 @@ def repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     the length of a trigger; longer ones set more of them.
     """
     ship_package(docs.sparkSession)
-    texts, total = in_blocks(docs, doc_id, text)
+    texts, total = in_blocks(docs, doc_id, text, BLOCK_BYTES)
     owners = total // OWNER_BYTES + 1
 
     def send(table: pa.Table) -> pa.Table:

@@ -21,6 +21,7 @@ from marquee.llm.blocks import by_id, grouped, in_blocks, least_by_group, owner_
 from marquee.llm.fingerprints import Texts, covered, slices, whole_windows, window_fingerprints
 from marquee.session import ship_package
 
+BLOCK_BYTES = 2 << 20
 # Text bytes whose suffixes one group holds; about two million suffixes.
 GROUP_BYTES = 12 << 20
 PREFIXES = (1, 2, 4, 8)
@@ -62,7 +63,7 @@ def repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     gives an empty result.
     """
     ship_package(docs.sparkSession)
-    texts, total = in_blocks(docs, doc_id, text)
+    texts, total = in_blocks(docs, doc_id, text, BLOCK_BYTES)
     owners = total // GROUP_BYTES + 1
     common = common_prefixes(texts, width) if owners > 1 else np.zeros(0, np.uint64)
 
