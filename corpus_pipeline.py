@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, exact, language, mixing
+from marquee.llm import bpe, exact, jaccard, language, mixing
 from marquee.session import work_dir
 
 
@@ -31,6 +31,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _only(docs, exact.exact_duplicates(docs).where("kept"))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of similar texts."""
+    return _only(docs, jaccard.similar_documents(docs).where("kept"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents source by source in proportion to the weights; a
     document taken twice gives two rows."""
@@ -45,6 +50,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language ID", drop_wordless),
     ("exact dedup", drop_copies),
+    ("n-gram Jaccard join", drop_near_copies),
     ("mixing sources to target weights", mix_sources),
     ("byte-level BPE", encode),
 ]

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, exact, language, mixing, parsing, passages, secrets
+from marquee.llm import bpe, exact, jaccard, language, licenses, mixing, parsing, passages, secrets, vectors
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +43,22 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     return exact.exact_duplicates(_documents(spark, root))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share four fifths of their five-word shingles, by class and group."""
+    return jaccard.similar_documents(_documents(spark, root))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors of one label that point almost the same way, by group."""
+    return vectors.similar_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document refers to."""
+    found = licenses.find_licenses(_documents(spark, root))
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses")
+
+
 def _removed() -> Column:
     return F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed")
 
