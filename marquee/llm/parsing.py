@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marquee.llm.blocks import by_id, grouped, in_blocks, least_by_group, owner_of, pack_ids, unpack_ids
-from marquee.llm.fingerprints import BYTE_VALUES, Texts, covered, prefix_sums, run_fingerprints, whole_windows, window_fingerprints
+from marquee.llm.fingerprints import (
+    BYTE_VALUES, Texts, covered, mix, prefix_sums, run_fingerprints, whole_windows, window_fingerprints)
 from marquee.llm.passages import removed_spans
 from marquee.session import ship_package
 
@@ -69,7 +70,9 @@ class Parse:
         last = whole.copy()
         last[:-1] &= ~whole[1:] | (chosen[1:] != chosen[:-1])
         self.starts, self.lasts = np.flatnonzero(edge), np.flatnonzero(last)
-        self.triggers = rolling[chosen[self.starts]]
+        # Triggers are the lowest of their surroundings; mixed again, they
+        # spread evenly over the owners.
+        self.triggers = mix(rolling[chosen[self.starts]])
         self.prints = run_fingerprints(prefix_sums(values), self.starts, self.lasts + width)
         text = np.searchsorted(self.texts.bounds, self.starts, side="right") - 1
         self.ids = table["doc_id"].to_numpy()[text]
