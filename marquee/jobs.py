@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import analytics, catalog, graph, models, quality, reports, search
-from marquee.plans.workspace import INITIAL_RUN, catalog_for, catalog_root
+from marquee.plans.workspace import catalog_for, catalog_root, landed_run
 from marquee.streaming import jobs as streams
 from marquee.functions import is_single_keyword
 from marquee.sources.raw import RawTables, current_credit_responses, listed_movies
@@ -98,7 +98,7 @@ def build_postings(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, raw_root: str) -> DataFrame:
     """Every item the uncapped load rejected: target, id, reason."""
-    return catalog.quarantine(catalog_for(spark, raw_root), INITIAL_RUN)
+    return catalog.quarantine(catalog_for(spark, raw_root), landed_run(spark, raw_root))
 
 
 def plan_missing_requests(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.components import connected_components
 from marquee.plans.analytics import co_credit_pairs
 
 
@@ -20,29 +21,21 @@ def _memberships(t) -> DataFrame:
     return t.table("movie_cast").select("person_id", "movie_id").distinct()
 
 
-def collaboration_components(t, max_iterations: int = 10_000) -> DataFrame:
+def collaboration_components(t) -> DataFrame:
     """person_id, component (smallest person_id in its group), size.
 
-    Minimum-label propagation: each movie takes the smallest label of its
-    people, each person the smallest label of their movies, until no label
-    changes. Grouping by movie or by person combines labels per task
-    first, so a prolific person or a full movie is one row per task.
+    Each person is linked to the smallest person of each of their movies,
+    which connects the same people as all pairs would.
     """
-    edges = _memberships(t).checkpoint()
-    labels = edges.select("person_id").distinct().select("person_id", F.col("person_id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        movie_label = edges.join(labels, "person_id").groupBy("movie_id").agg(F.min("label").alias("label"))
-        offered = edges.join(movie_label, "movie_id").groupBy("person_id").agg(F.min("label").alias("offered"))
-        new = (labels.join(offered, "person_id", "left")
-               .select("person_id", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                       (F.col("offered") < F.col("label")).alias("_changed"))
-               .checkpoint())
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("person_id", F.col("label").alias("component"), "size")
+    people = _memberships(t).checkpoint()
+    first = people.groupBy("movie_id").agg(F.min("person_id").alias("b"))
+    labels = connected_components(people.join(first, "movie_id").select(F.col("person_id").alias("a"), "b"))
+    alone = F.coalesce("component", "person_id")
+    labels = (people.select("person_id").distinct()
+              .join(labels.withColumnRenamed("node", "person_id"), "person_id", "left")
+              .select("person_id", alone.alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("person_id", "component", "size")
 
 
 def separation_degrees(t, source: str, max_distance: int | None = None) -> DataFrame:

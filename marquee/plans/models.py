@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import fold, words
+from marquee.operators.components import connected_components
 from marquee.plans.analytics import award_counts_per_movie
 
 UNKNOWN = "(unknown)"
@@ -170,7 +171,7 @@ def near_duplicate_descriptions(t, threshold: float = NEAR_COPY) -> DataFrame:
     times is one signature.
     """
     d = (t.table("movie_description").where(F.col("description").isNotNull())
-         .select("movie_id", _word_list("description").alias("w")))
+         .select("movie_id", _word_list("description").alias("w")).where(F.size("w") > 0))
     grams = d.select("movie_id", F.when(F.size("w") >= SHINGLE, F.transform(
         F.sequence(F.lit(0), F.size("w") - SHINGLE), lambda i: F.concat_ws(" ", F.slice("w", i + 1, SHINGLE))))
         .otherwise(F.array(F.concat_ws(" ", "w"))).alias("g"))
@@ -205,19 +206,7 @@ def _seeded_hash(seed: int):
     return lambda s: F.xxhash64(F.lit(seed), s)
 
 
-def _smallest_reachable(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _smallest_reachable(edges: DataFrame) -> DataFrame:
     """rep, root: the smallest node connected to each node of the edge list."""
-    both = edges.select(F.col("rep").alias("a"), F.col("head").alias("b")).unionByName(
-        edges.select(F.col("head").alias("a"), F.col("rep").alias("b"))).checkpoint()
-    labels = both.select("a").distinct().select(F.col("a").alias("rep"), F.col("a").alias("root")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("rep", "b"), "b")
-                   .groupBy("a").agg(F.min("root").alias("offer")))
-        new = (labels.join(offered.withColumnRenamed("a", "rep"), "rep", "left")
-               .select("rep", F.least("root", F.coalesce("offer", "root")).alias("root"),
-                       (F.col("offer") < F.col("root")).alias("_moved")).checkpoint())
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    return labels
+    return connected_components(edges.select(F.col("rep").alias("a"), F.col("head").alias("b"))).select(
+        F.col("node").alias("rep"), F.col("component").alias("root"))

@@ -58,15 +58,17 @@ def response_decode_check(raw: RawTables) -> DataFrame:
 def duplicate_fetches(raw: RawTables) -> DataFrame:
     """Per raw table: rows, keys, keys fetched twice or more, rows repeating earlier content.
 
-    Rows are grouped by (key, results): every row of such a group but the
-    first repeats content fetched before. Struct grouping treats nulls as
-    equal, at any depth.
+    Rows are grouped by (key, results): every row fetched later than the
+    group's first fetch repeats content; copies of the first fetch itself do
+    not. Struct grouping treats nulls as equal, at any depth.
     """
     parts = []
     for name in RAW_TABLES:
         key = FETCH_KEYS[name]
-        per_content = raw.table(name).groupBy(key, "results").agg(F.count(F.lit(1)).alias("n"))
-        per_key = per_content.groupBy(key).agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("same"))
+        per_fetch = raw.table(name).groupBy(key, "results", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
+        per_content = per_fetch.groupBy(key, "results").agg(
+            F.sum("n").alias("n"), F.min(F.struct("fetched_at", "n"))["n"].alias("first"))
+        per_key = per_content.groupBy(key).agg(F.sum("n").alias("n"), F.sum(F.col("n") - F.col("first")).alias("same"))
         parts.append(per_key.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("keys"),
@@ -248,8 +250,10 @@ RESPONSE_DECODE_CHECK_SQL = "\nUNION ALL\n".join(
 DUPLICATE_FETCHES_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS table_name, CAST(sum(n) AS BIGINT) AS rows, count(*) AS keys,
        count(*) FILTER (WHERE n >= 2) AS refetched_keys, CAST(sum(same) AS BIGINT) AS same_content_rows
-FROM (SELECT {k}, sum(n) AS n, sum(n - 1) AS same
-      FROM (SELECT {k}, results, count(*) AS n FROM {t} GROUP BY {k}, results) GROUP BY {k})"""
+FROM (SELECT {k}, sum(n) AS n, sum(n - first) AS same
+      FROM (SELECT {k}, results, sum(n) AS n, arg_min(n, fetched_at) AS first
+            FROM (SELECT {k}, results, fetched_at, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY {k}, results)
+      GROUP BY {k})"""
     for t, k in _RAW_KEYS)
 
 LANDING_LAG_SQL = "\nUNION ALL\n".join(

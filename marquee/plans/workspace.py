@@ -18,10 +18,9 @@ from pyspark.sql import SparkSession
 
 from marquee.plans.catalog import LOAD_STEPS, load_catalog
 from marquee.session import work_dir
-from marquee.sources.raw import RawTables
+from marquee.sources.raw import RAW_TABLES, RawTables
 from marquee.sources.store import CatalogStore
 
-INITIAL_RUN = "initial"
 
 # One load at a time per catalogue folder within this process.
 _LOCKS: dict[str, threading.Lock] = {}
@@ -54,6 +53,23 @@ def catalog_root(spark: SparkSession, raw_root: str, per_year: int | None = None
     return f"{work_dir(spark)}/marquee/{purpose}-{key}"
 
 
+def landed_run(spark: SparkSession, raw_root: str) -> str:
+    """Name of the load that covers what lies in ``raw_root`` now.
+
+    It follows from the name, size and time of every file, so newly landed
+    responses give a new name, and readers load them.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(raw_root)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        path = status.getPath().toString()
+        if any(f"/{table}" in path for table in RAW_TABLES):
+            found.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    return "landed-" + hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def catalog_for(spark: SparkSession, raw_root: str, per_year: int | None = None,
                 purpose: str = "catalog") -> CatalogStore:
     """The catalogue loaded from ``raw_root`` (no listing cap by default).
@@ -63,6 +79,7 @@ def catalog_for(spark: SparkSession, raw_root: str, per_year: int | None = None,
     root = catalog_root(spark, raw_root, per_year, purpose)
     with _lock_for(root):
         store = CatalogStore(spark, root)
-        if not all(store.done(step, INITIAL_RUN) for step in LOAD_STEPS):
-            load_catalog(spark, RawTables(spark, raw_root), store, per_year=per_year, run_id=INITIAL_RUN)
+        run_id = landed_run(spark, raw_root)
+        if not all(store.done(step, run_id) for step in LOAD_STEPS):
+            load_catalog(spark, RawTables(spark, raw_root), store, per_year=per_year, run_id=run_id)
     return CatalogStore(spark, root)

@@ -77,7 +77,9 @@ class CatalogStore:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
 
     def _commit_rows(self) -> list:
