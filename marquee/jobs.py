@@ -327,7 +327,7 @@ def stream_wins_by_event(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def stream_keyword_counts_hourly(spark: SparkSession, raw_root: str) -> DataFrame:
     sink, ckpt = _stream_dirs(spark, raw_root, "keyword-hours")
-    return streams.run_keyword_counts_hourly(spark, raw_root, sink, ckpt)
+    return streams.run_keyword_counts_hourly(spark, raw_root, sink, ckpt, complete=True)
 
 
 def stream_late_arrivals(spark: SparkSession, raw_root: str) -> DataFrame:

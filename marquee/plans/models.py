@@ -14,6 +14,8 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
     CountVectorizer,
+    CountVectorizerModel,
+    FeatureHasher,
     IndexToString,
     OneHotEncoder,
     StringIndexer,
@@ -25,10 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import fold, words
-from marquee.operators.components import connected_components
 from marquee.plans.analytics import award_counts_per_movie
+from marquee.session import work_dir
 
 UNKNOWN = "(unknown)"
+HASHED_FEATURES = 1 << 16
 
 
 def training_half(movie_id: Column | str) -> Column:
@@ -69,83 +72,92 @@ def predict_genre(t) -> DataFrame:
 def predict_rating(t) -> DataFrame:
     """movie_id, predicted_rating for every stored movie.
 
-    Gradient-boosted trees on genre, year, length, award links and wins.
+    Gradient-boosted trees on genre, year, length, award links and wins move
+    away from the training median. A quarter of the training half is held back
+    to judge them: where the trees do no better there than the median, the
+    median is the prediction.
     """
     counts = award_counts_per_movie(t).select("movie_id", "links", "wins")
-    m = (_movies_with_text(t).join(counts, "movie_id", "left")
+    numbers = ["year", "length", "links", "wins"]
+    m = (t.table("movie_data").join(counts, "movie_id", "left")
          .select("movie_id", F.col("rating").cast("double").alias("label"),
                  F.coalesce(fold("genre"), F.lit(UNKNOWN)).alias("genre_f"),
-                 F.coalesce(F.col("year").cast("double"), F.lit(0.0)).alias("year_f"),
-                 F.coalesce(F.col("length").cast("double"), F.lit(0.0)).alias("length_f"),
-                 F.coalesce(F.col("links").cast("double"), F.lit(0.0)).alias("links_f"),
-                 F.coalesce(F.col("wins").cast("double"), F.lit(0.0)).alias("wins_f"),
-                 "words"))
+                 *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numbers]))
     train = m.where(training_half("movie_id") & F.col("label").isNotNull())
-    # Start from the training median (what mean absolute error rewards when
-    # features say little) and let shallow absolute-loss trees move from it.
     median = train.agg(F.percentile_approx("label", 0.5, 10_000)).first()[0]
-    median = 0.0 if median is None else float(median)
+    if median is None:
+        return m.select("movie_id", F.lit(0.0).alias("predicted_rating"))
+    train = train.withColumn("residual", F.col("label") - F.lit(median))
+    held_back = F.pmod(F.xxhash64("movie_id", F.lit("judge")), F.lit(4)) == 0
+    if train.where(~held_back).isEmpty():
+        return m.select("movie_id", F.lit(median).alias("predicted_rating"))
     stages = [
         StringIndexer(inputCol="genre_f", outputCol="genre_i", handleInvalid="keep"),
-        VectorAssembler(inputCols=["genre_i", "year_f", "length_f", "links_f", "wins_f"], outputCol="features"),
-        GBTRegressor(labelCol="residual", lossType="absolute", maxIter=10, maxDepth=2, stepSize=0.05,
-                     minInstancesPerNode=50, seed=7, maxBins=32),
+        OneHotEncoder(inputCol="genre_i", outputCol="genre_v", handleInvalid="keep"),
+        VectorAssembler(inputCols=["genre_v", *numbers], outputCol="features"),
+        GBTRegressor(labelCol="residual", maxIter=10, maxDepth=4, stepSize=0.3, minInstancesPerNode=20, seed=7),
     ]
-    model = Pipeline(stages=stages).fit(train.withColumn("residual", F.col("label") - F.lit(median)))
-    return model.transform(m).select("movie_id", (F.col("prediction") + F.lit(median)).alias("predicted_rating"))
+    model = Pipeline(stages=stages).fit(train.where(~held_back))
+    gain = model.transform(train.where(held_back)).agg(
+        F.avg(F.abs("residual") - F.abs(F.col("residual") - F.col("prediction")))).first()[0]
+    shift = F.col("prediction") if gain is not None and gain > 0 else F.lit(0.0)
+    return model.transform(m).select("movie_id", (F.lit(median) + shift).alias("predicted_rating"))
 
 
 def predict_award_win(t) -> DataFrame:
     """movie_id, award_id, p_win: probability that each award link is a win.
 
     Regularised logistic regression on the folded event and award name and
-    whether the linked movie is stored. The outcome itself is the label,
-    never a feature.
+    the linked movie's genre, year and rating. Names are hashed into a fixed
+    number of features, so any number of them can occur. The outcome itself
+    is the label, never a feature.
     """
-    awards = t.table("awards").select("award_id", fold("event_name").alias("event_f"),
-                                      fold("award").alias("award_f"), fold("outcome").alias("outcome_f"))
-    stored = t.table("movie_data").select("movie_id", F.lit(1.0).alias("stored_f"))
-    links = (t.table("movies_awards").join(awards, "award_id").join(stored, "movie_id", "left")
+    awards = t.table("awards").select("award_id", fold("event_name").alias("event"),
+                                      fold("award").alias("award_name"), fold("outcome").alias("outcome_f"))
+    movies = t.table("movie_data").select("movie_id", fold("genre").alias("genre"), F.col("year").cast("string").alias("year"),
+                                          (F.col("rating").cast("double") - 6).alias("rating"))
+    names = ["event", "award_name", "genre", "year"]
+    links = (t.table("movies_awards").join(awards, "award_id").join(movies, "movie_id", "left")
              .select("movie_id", "award_id",
                      F.coalesce(F.col("outcome_f") == "winner", F.lit(False)).cast("double").alias("label"),
-                     F.coalesce("event_f", F.lit(UNKNOWN)).alias("event_f"),
-                     F.coalesce("award_f", F.lit(UNKNOWN)).alias("award_f"),
-                     F.coalesce("stored_f", F.lit(0.0)).alias("stored_f")))
-    train = links.where(training_half("movie_id"))
-    cats = ["event_f", "award_f"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
-                                handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["stored_f"], outputCol="features"))
-    stages.append(LogisticRegression(regParam=0.05, maxIter=50))
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(links)
-    return scored.select("movie_id", "award_id", vector_to_array("probability")[1].alias("p_win"))
+                     *[F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in names],
+                     F.coalesce("rating", F.lit(0.0)).alias("rating")))
+    stages = [FeatureHasher(inputCols=[*names, "rating"], outputCol="features", numFeatures=HASHED_FEATURES),
+              LogisticRegression(regParam=0.05, maxIter=50)]
+    model = Pipeline(stages=stages).fit(links.where(training_half("movie_id")))
+    return model.transform(links).select("movie_id", "award_id", vector_to_array("probability")[1].alias("p_win"))
+
 
+def _slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(HASHED_FEATURES)).cast("int")
 
-def description_topics(t, k: int = 8, vocabulary: int = 5000, top_words: int = 8) -> DataFrame:
+
+def description_topics(t, k: int = 8, top_words: int = 8) -> DataFrame:
     """movie_id, topic, topic_weight, topic_words: LDA topics of stored descriptions.
 
-    The vocabulary is the ``vocabulary`` most frequent searchable words, so
-    the model's size is bounded whatever the number of movies.
+    Every searchable word counts. Words are hashed into a fixed number of
+    features, which bounds the model; the most frequent word of a feature
+    names it.
     """
     d = (t.table("movie_description").where(F.col("description").isNotNull())
          .select("movie_id", _word_list("description").alias("words")))
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=2).fit(d)
-    counted = cv.transform(d)
+    d = d.withColumn("slots", F.transform("words", lambda w: _slot(w).cast("string")))
+    slots = [str(n) for n in range(HASHED_FEATURES)]
+    counted = CountVectorizerModel.from_vocabulary(slots, inputCol="slots", outputCol="features").transform(d)
     lda = LDA(k=k, maxIter=20, optimizer="online", seed=11).fit(counted)
-    # The vocabulary has at most ``vocabulary`` entries: a bounded broadcast.
-    vocab = t.table("movie_description").sparkSession.createDataFrame(
-        list(enumerate(cv.vocabulary)), "term int, word string")
+    # At most k x top_words rows.
     terms = lda.describeTopics(top_words).select("topic", F.posexplode("termIndices").alias("rank", "term"))
-    topics = (terms.join(F.broadcast(vocab), "term").groupBy("topic")
+    named = (d.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
+             .withColumn("term", _slot(F.col("word")))
+             .groupBy("term").agg(F.max_by("word", F.struct("uses", "word")).alias("word")))
+    topics = (terms.join(named, "term").groupBy("topic")
               .agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("w"))
               .select("topic", F.transform("w", lambda x: x["word"]).alias("topic_words")))
     dist = lda.transform(counted).select("movie_id", vector_to_array("topicDistribution").alias("p"))
     best = dist.select("movie_id", F.array_max("p").alias("topic_weight"), "p")
     best = best.select("movie_id", "topic_weight",
                        (F.array_position("p", F.col("topic_weight")) - 1).cast("int").alias("topic"))
-    return best.join(F.broadcast(topics), "topic").select("movie_id", "topic", "topic_weight", "topic_words")
+    return best.join(F.broadcast(topics), "topic", "left").select("movie_id", "topic", "topic_weight", "topic_words")
 
 
 # --------------------------------------------------------------------------
@@ -153,60 +165,46 @@ def description_topics(t, k: int = 8, vocabulary: int = 5000, top_words: int = 8
 # --------------------------------------------------------------------------
 
 SHINGLE = 3
-HASHES = 24
-BANDS = 8
 NEAR_COPY = 0.8
 
 
 def near_duplicate_descriptions(t, threshold: float = NEAR_COPY) -> DataFrame:
-    """movie_id, copy_of, similarity: each stored movie whose description is a
-    near copy of another's, linked to the smallest movie_id of its copy group.
-
-    Descriptions become sets of word 3-grams and MinHash signatures. Movies
-    whose signatures agree on a whole band share a bucket; each bucket links
-    its members to its smallest member only (a star, never all pairs), and
-    a link is kept when the signatures estimate Jaccard similarity of at
-    least ``threshold``. Connected links form copy groups, named by their
-    smallest movie_id. Exact copies group first, so a text copied a million
-    times is one signature.
+    """movie_id, copy_of, similarity: pairs of stored movies whose descriptions
+    are near copies, with the Jaccard similarity of their sets of word triples.
+
+    Movies with equal sets each give one row that names the smallest of them,
+    which then stands for all in the pairs of different texts. Two sets as
+    similar as ``threshold`` must share one of their rarest triples, so only
+    texts that meet there are compared, and wording that many texts have in
+    common brings none together. Descriptions without a searchable word are
+    nobody's copy.
     """
+    work_dir(t.table("movie_description").sparkSession)
     d = (t.table("movie_description").where(F.col("description").isNotNull())
          .select("movie_id", _word_list("description").alias("w")).where(F.size("w") > 0))
-    grams = d.select("movie_id", F.when(F.size("w") >= SHINGLE, F.transform(
-        F.sequence(F.lit(0), F.size("w") - SHINGLE), lambda i: F.concat_ws(" ", F.slice("w", i + 1, SHINGLE))))
-        .otherwise(F.array(F.concat_ws(" ", "w"))).alias("g"))
-    grams = grams.select("movie_id", F.array_distinct("g").alias("g"))
-    # Identical shingle sets first: one representative per exact copy group.
-    keyed = grams.select("movie_id", F.sha2(F.concat_ws("\u0001", F.array_sort("g")), 256).alias("text_key"), "g")
-    reps = keyed.groupBy("text_key").agg(F.min("movie_id").alias("rep"), F.first("g").alias("g"))
-    sig = reps.select("rep", F.array(*[F.array_min(F.transform("g", _seeded_hash(seed)))
-                                       for seed in range(HASHES)]).alias("sig"))
-    rows = HASHES // BANDS
-    bands = sig.select("rep", "sig", F.posexplode(F.array(*[
-        F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(BANDS)])).alias("band", "bucket"))
-    heads = bands.groupBy("band", "bucket").agg(F.min("rep").alias("head"))
-    star = (bands.join(heads, ["band", "bucket"]).where(F.col("rep") != F.col("head"))
-            .select("rep", "head").distinct())
-    sigs_a, sigs_b = sig.withColumnRenamed("sig", "sa"), sig.select(F.col("rep").alias("head"), F.col("sig").alias("sb"))
-    agree = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda acc, v: acc + v)
-    edges = (star.join(sigs_a, "rep").join(sigs_b, "head")
-             .select("rep", "head", (agree / F.lit(float(HASHES))).alias("similarity"))
+    triples = F.when(F.size("w") >= SHINGLE, F.transform(
+        F.sequence(F.lit(0), F.size("w") - SHINGLE), lambda i: F.xxhash64(F.concat_ws(" ", F.slice("w", i + 1, SHINGLE)))
+    )).otherwise(F.array(F.xxhash64(F.concat_ws(" ", "w"))))
+    sets = d.select("movie_id", F.array_sort(F.array_distinct(triples)).alias("g"))
+    texts = sets.groupBy("g").agg(F.min("movie_id").alias("rep")).checkpoint()
+    copies = (sets.join(texts, "g").where(F.col("movie_id") != F.col("rep"))
+              .select("movie_id", F.col("rep").alias("copy_of"), F.lit(1.0).alias("similarity")))
+
+    grams = texts.select("rep", F.explode("g").alias("gram"))
+    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("texts"))
+    rarest_first = grams.join(counts, "gram").groupBy("rep").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "gram"))).alias("o"))
+    n = F.size("o")
+    needed = F.ceil(n * F.lit(threshold) - F.lit(1e-9)).cast("int")
+    rare = (rarest_first.select("rep", n.alias("n"), F.explode(F.slice("o", F.lit(1), n - needed + 1)).alias("r"))
+            .where("r.texts > 1").select("rep", "n", "r.gram"))
+    a, b = rare.alias("a"), rare.alias("b")
+    near_size = F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * F.lit(threshold)
+    met = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.rep") < F.col("b.rep")) & near_size)
+           .select(F.col("a.rep").alias("copy_of"), F.col("b.rep").alias("movie_id")).distinct())
+    shared = F.size(F.array_intersect("ga", "gb"))
+    pairs = (met.join(texts.select(F.col("rep").alias("copy_of"), F.col("g").alias("ga")), "copy_of")
+             .join(texts.select(F.col("rep").alias("movie_id"), F.col("g").alias("gb")), "movie_id")
+             .select("movie_id", "copy_of", (shared / (F.size("ga") + F.size("gb") - shared)).alias("similarity"))
              .where(F.col("similarity") >= threshold))
-    group = _smallest_reachable(edges)
-    members = keyed.select("movie_id", "text_key").join(reps.select("text_key", "rep"), "text_key")
-    members = members.join(group, "rep", "left").withColumn("copy_of", F.coalesce("root", "rep"))
-    sims = edges.select("rep", "similarity").groupBy("rep").agg(F.max("similarity").alias("similarity"))
-    out = members.where(F.col("movie_id") != F.col("copy_of")).join(sims, "rep", "left")
-    return out.select("movie_id", "copy_of",
-                      F.when(F.col("rep") == F.col("copy_of"), 1.0)
-                      .otherwise(F.coalesce("similarity", F.lit(1.0))).alias("similarity"))
-
-
-def _seeded_hash(seed: int):
-    return lambda s: F.xxhash64(F.lit(seed), s)
-
-
-def _smallest_reachable(edges: DataFrame) -> DataFrame:
-    """rep, root: the smallest node connected to each node of the edge list."""
-    return connected_components(edges.select(F.col("rep").alias("a"), F.col("head").alias("b"))).select(
-        F.col("node").alias("rep"), F.col("component").alias("root"))
+    return copies.unionByName(pairs)

@@ -119,7 +119,9 @@ class CatalogStore:
         cluster = CLUSTER_COLUMNS.get(table)
         if cluster:
             # No partition count: adaptive execution sizes the range partitions.
-            out = out.repartitionByRange(*cluster).sortWithinPartitions(*cluster)
+            # The key as last columns lets one frequent value span several tasks.
+            order = [*cluster, *(c for c in PRIMARY_KEYS[table] if c not in cluster)]
+            out = out.repartitionByRange(*order).sortWithinPartitions(*order)
         path = f"{self.root}/{table}/{run_id}-{step.replace('/', '_')}-{uuid.uuid4().hex[:12]}"
         out.write.mode("errorifexists").parquet(path)
         # Counting the written files reads only their Parquet footers.

@@ -113,10 +113,7 @@ def test_approx_people_by_year_within_bounds(spark):
              .groupBy("year").agg(F.countDistinct("p").alias("n")).collect()}
     assert set(got) == set(exact)
     for year, n in exact.items():
-        if n < 1000:
-            assert got[year] == n
-        else:
-            assert abs(got[year] - n) <= 0.05 * n
+        assert got[year] == n
 
 
 def test_rating_quantiles_rank_within_one_percent(spark):
@@ -153,6 +150,27 @@ def test_near_duplicates_group_copies(spark):
     assert linked <= _jaccard_pairs(texts, 0.8) | {("m1", "m3")}
 
 
+def test_texts_on_one_template_are_no_copies(spark):
+    template = " ".join(f"shared{i}" for i in range(36))
+    texts = {f"m{i:03}": f"{template} " + " ".join(f"own{i}x{j}" for j in range(9)) for i in range(400)}
+    texts["m900"] = texts["m007"] + " finally"
+    texts |= {"w1": "...", "w2": "is it", "w3": "??"}
+    t = Tables(spark, movie_description=list(texts.items()))
+    got = [tuple(r) for r in models.near_duplicate_descriptions(t).collect()]
+    assert got == [("m900", "m007", pytest.approx(43 / 44))]
+
+
+def test_rating_model_finds_a_signal_and_takes_many_genres(spark):
+    ratings = {f"m{i}": round(6.1 + (i * 37 % 39) / 10, 1) for i in range(1200)}
+    t = Tables(spark, movie_data=[_movie(m, f"genre {i % 40}", rating=r, length=int(r * 20))
+                                  for i, (m, r) in enumerate(ratings.items())])
+    scored = models.predict_rating(t).withColumn("trained", models.training_half("movie_id"))
+    rows = scored.where(~F.col("trained")).collect()
+    mean = sum(ratings.values()) / len(ratings)
+    error = sum(abs(r.predicted_rating - ratings[r.movie_id]) for r in rows)
+    assert error < 0.5 * sum(abs(mean - ratings[r.movie_id]) for r in rows)
+
+
 def test_models_score_every_row(small_catalog):
     movies = small_catalog.table("movie_data").count()
     genres = {r.g for r in small_catalog.table("movie_data").select(fold("genre").alias("g")).collect()}
