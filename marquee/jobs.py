@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import analytics, catalog, graph, models, quality, reports, search
+from marquee.plans import analytics, catalog, graph, models, pages, quality, reports, search
 from marquee.plans.workspace import catalog_for, catalog_root, landed_run
 from marquee.streaming import jobs as streams
 from marquee.functions import is_single_keyword
@@ -105,6 +105,18 @@ def plan_missing_requests(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.plan_missing_requests(_raw(spark, raw_root))
 
 
+def stale_responses(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Movies, credits, people and award lists due for another fetch."""
+    return quality.stale_responses(_raw(spark, raw_root))
+
+
+def build_movie_pages(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Write one document per stored movie for the web application, and return them."""
+    folder = f"{catalog_root(spark, raw_root, None, 'movie-pages')}/{uuid.uuid4().hex}"
+    pages.movie_pages(catalog_for(spark, raw_root)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def follow_award_pages(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.follow_award_pages_report(_raw(spark, raw_root))
 

@@ -30,6 +30,7 @@ from marquee.functions import (
 from marquee.functions.text import words_sql
 from marquee.operators.chains import follow_links
 from marquee.operators.ids import sequential_ids
+from marquee.session import work_dir
 from marquee.sources.raw import (
     FIRST_YEAR,
     LAST_YEAR,
@@ -224,6 +225,7 @@ def follow_award_pages(award_pages: DataFrame) -> DataFrame:
     outcome, plus the first page's ``count`` as ``expected``. Pages not
     reachable from a first page give no rows; refetched pages count once.
     """
+    work_dir(award_pages.sparkSession)
     pages = current_award_pages(award_pages).checkpoint()
     firsts = pages.where(is_first_page()).select(F.col("url").alias("chain"), "url")
     chains = follow_links(pages.select("url", "next"), firsts)

@@ -6,6 +6,7 @@ chains and gaps, lookups still missing, orphans and spelling variants.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -133,6 +134,31 @@ def rating_revisions(raw: RawTables) -> DataFrame:
         F.round(F.col("last_rating") - F.col("first_rating"), 1).alias("delta"))
 
 
+def stale_responses(raw: RawTables, max_age_days: int = 21, as_of: datetime | None = None) -> DataFrame:
+    """Lookups whose current response is over ``max_age_days`` old: kind, id, fetched_at.
+
+    Age is counted at ``as_of``, by default the newest fetch of all; later
+    fetches are ignored. An award list is as old as the oldest of the pages
+    that its chain reaches.
+    """
+    tables = {"movie": raw.movie_details, "credits": raw.credit_lists, "person": raw.person_details,
+              "awards": raw.award_pages}
+    if as_of is None:
+        newest = [table.agg(F.max("fetched_at").alias("at")) for table in tables.values()]
+        as_of = reduce(DataFrame.unionByName, newest).agg(F.max("at")).first()[0]
+    now = F.lit(as_of).cast("timestamp")
+    tables = {kind: table.where(F.col("fetched_at") <= now) for kind, table in tables.items()}
+    parts = [tables[kind].groupBy(F.col(key).alias("id")).agg(F.max("fetched_at").alias("fetched_at"))
+             .select(F.lit(kind).alias("kind"), "id", "fetched_at")
+             for kind, key in (("movie", "movie_id"), ("credits", "movie_id"), ("person", "person_id"))]
+    fetched = tables["awards"].groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    parts.append(follow_award_pages(tables["awards"]).select("movie_id", "url").join(fetched, "url")
+                 .groupBy(F.col("movie_id").alias("id")).agg(F.min("fetched_at").alias("fetched_at"))
+                 .select(F.lit("awards").alias("kind"), "id", "fetched_at"))
+    age = F.unix_micros(now) - F.unix_micros("fetched_at")
+    return reduce(DataFrame.unionByName, parts).where(F.col("id").isNotNull() & (age > max_age_days * 86_400_000_000))
+
+
 def follow_award_pages_report(raw: RawTables) -> DataFrame:
     """Each movie's award entries along its page chain: movie_id, page_no, pos, event_name, award, outcome."""
     reached = follow_award_pages(raw.award_pages)
