@@ -78,7 +78,8 @@ def person_rank(t, damping: float = 0.85, tolerance: float = 1e-10, max_iteratio
 
     Edge weight is the number of shared movies; a person passes their score
     to neighbours in proportion to weight. People without edges are left
-    out. Iterates until the largest change is below ``tolerance``.
+    out. Iterates until the largest change is below ``tolerance``, and raises
+    an error if ``max_iterations`` run out first.
     """
     pairs = co_credit_pairs(t, min_shared=1)
     both = pairs.select(F.col("person_a").alias("src"), F.col("person_b").alias("dst"), F.col("shared").alias("w")) \
@@ -105,5 +106,5 @@ def person_rank(t, damping: float = 0.85, tolerance: float = 1e-10, max_iteratio
         held = new
         ranks = new.select("person_id", F.col("_new").alias("score"))
         if change is None or change < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")

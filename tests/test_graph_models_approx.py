@@ -171,6 +171,22 @@ def test_rating_model_finds_a_signal_and_takes_many_genres(spark):
     assert error < 0.5 * sum(abs(mean - ratings[r.movie_id]) for r in rows)
 
 
+def test_genre_and_win_models_find_a_signal(spark):
+    genres = ["Drama"] * 5 + ["Comedy"] * 3 + ["Horror"] * 2 + ["Western"]
+    of = {f"m{i}": genres[i % len(genres)] for i in range(1100)}
+    t = Tables(spark, movie_data=[_movie(m, g) for m, g in of.items()], movie_description=list(of.items()),
+               awards=[(0, "A", "Best Film", "Winner"), (1, "B", "Best Film", "Nominee"), (2, "B", "Best Cast", "Nominee")],
+               movies_awards=[(m, i % 3) for i, m in enumerate(of)])
+    unseen = {r.movie_id for r in t.table("movie_data").where(~models.training_half("movie_id")).collect()}
+    rows = [r for r in models.predict_genre(t).collect() if r.movie_id in unseen]
+    wrong = sum(r.predicted_genre != of[r.movie_id].lower() for r in rows)
+    assert wrong < 0.5 * sum(of[m] != "Drama" for m in unseen)
+    links = [r for r in models.predict_award_win(t).collect() if r.movie_id in unseen]
+    loss = -np.mean([np.log(r.p_win if r.award_id == 0 else 1 - r.p_win) for r in links])
+    share = np.mean([r.award_id == 0 for r in links])
+    assert loss < -0.5 * (share * np.log(share) + (1 - share) * np.log(1 - share))
+
+
 def test_models_score_every_row(small_catalog):
     movies = small_catalog.table("movie_data").count()
     genres = {r.g for r in small_catalog.table("movie_data").select(fold("genre").alias("g")).collect()}
