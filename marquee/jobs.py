@@ -162,13 +162,14 @@ def search_descriptions(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def validate_search_terms(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Keyword checks; invalid keywords are also written to the catalogue quarantine."""
+    """Keyword checks; invalid keywords not yet in the catalogue quarantine are added to it."""
     terms = _raw(spark, raw_root).search_terms
     store = catalog_for(spark, raw_root)
-    if not store.done("quarantine/search_terms", SEARCH_TERMS_RUN):
-        store.append("quarantine/search_terms", "quarantine",
-                     search.invalid_search_terms(terms).withColumn("run_id", F.lit(SEARCH_TERMS_RUN)),
-                     SEARCH_TERMS_RUN)
+    known = store.table("quarantine").where(F.col("run_id").startswith(SEARCH_TERMS_RUN)).select("target", "id")
+    fresh = search.invalid_search_terms(terms).join(known, ["target", "id"], "left_anti")
+    if not fresh.isEmpty():
+        run_id = f"{SEARCH_TERMS_RUN}-{uuid.uuid4().hex[:12]}"
+        store.append("quarantine/search_terms", "quarantine", fresh.withColumn("run_id", F.lit(run_id)), run_id)
     return search.validate_search_terms(terms)
 
 
