@@ -15,8 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import analytics, catalog, graph, models, pages, quality, reports, search
-from marquee.plans.workspace import catalog_for, catalog_root, landed_run
+from marquee.plans import analytics, catalog, graph, models, pages, quality, refresh, reports, search
+from marquee.plans.workspace import catalog_for, catalog_root
 from marquee.streaming import jobs as streams
 from marquee.functions import is_single_keyword
 from marquee.sources.raw import RawTables, current_credit_responses, listed_movies
@@ -57,6 +57,16 @@ def resume_interrupted_load(spark: SparkSession, raw_root: str) -> DataFrame:
     return catalog.load_catalog(spark, raw, store, per_year=None, run_id="resumed")
 
 
+def refresh_catalog(spark: SparkSession, raw_root: str, days: int = 7) -> DataFrame:
+    """A catalogue that lacks the last ``days`` days of responses, brought up
+    to date: rows inserted, updated, deleted and held per table."""
+    raw = _raw(spark, raw_root)
+    earlier = RawTables(spark, raw_root, refresh.days_before_last_landing(raw, days))
+    store = CatalogStore(spark, catalog_root(spark, raw_root, None, f"refresh-{uuid.uuid4().hex[:12]}"))
+    catalog.load_catalog(spark, earlier, store, per_year=None, run_id="earlier")
+    return refresh.refresh_catalog(spark, raw, store, run_id="refreshed")
+
+
 def discover_movie_ids(spark: SparkSession, raw_root: str) -> DataFrame:
     """First 50 listed movie IDs per year: year, pos, movie_id."""
     return catalog.discover_movie_ids(_raw(spark, raw_root), per_year=50)
@@ -97,8 +107,8 @@ def build_postings(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Every item the uncapped load rejected: target, id, reason."""
-    return catalog.quarantine(catalog_for(spark, raw_root), landed_run(spark, raw_root))
+    """Every item that uncapped loads rejected: target, id, reason."""
+    return catalog.quarantine(catalog_for(spark, raw_root))
 
 
 def plan_missing_requests(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -356,7 +366,9 @@ def stream_rating_changes(spark: SparkSession, raw_root: str) -> DataFrame:
 def stream_person_upserts(spark: SparkSession, raw_root: str) -> DataFrame:
     """actor_data kept current from landing person responses."""
     sink, ckpt = _stream_dirs(spark, raw_root, "person-upserts")
-    return streams.run_person_upserts(spark, raw_root, sink, ckpt)[0]
+    store = CatalogStore(spark, f"{catalog_root(spark, raw_root, None, 'stream-person-upserts')}/tables")
+    streams.run_person_upserts(spark, raw_root, sink, ckpt, store)
+    return store.table("actor_data")
 
 
 def stream_search_answers(spark: SparkSession, raw_root: str) -> DataFrame:

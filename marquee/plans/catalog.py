@@ -42,7 +42,7 @@ from marquee.sources.raw import (
     listed_entries,
     listed_movies,
 )
-from marquee.sources.store import PRIMARY_KEYS, CatalogStore
+from marquee.sources.store import CATALOG_TABLES, PRIMARY_KEYS, CatalogStore
 
 ACTOR_CREDIT_CAP = 8
 DIRECTOR_CREDIT_CAP = 3
@@ -332,8 +332,8 @@ def load_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, per_y
     Steps run in an order that keeps foreign keys satisfied: movies,
     persons, actors, directors, cast, descriptions (and their word index),
     awards, movie-award links. Each step reads the parents as stored and
-    adds only rows with new keys. A last step writes every rejected item
-    with its reason to ``quarantine`` in one batch.
+    adds only rows with new keys. A last step writes the rejected items that
+    ``quarantine`` does not hold yet, with their reasons, in one batch.
     Restarting with the same ``run_id`` skips committed steps; ``steps``
     runs only some of them (a later call with all steps finishes the run).
     """
@@ -406,7 +406,7 @@ def load_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, per_y
                 everything = rejects[0]
                 for part in rejects[1:]:
                     everything = everything.unionByName(part)
-                store.append(step, "quarantine", everything.withColumn("run_id", F.lit(run_id)), run_id)
+                quarantine_new(store, everything, run_id)
     finally:
         inputs.release()
         for df in held:
@@ -419,9 +419,15 @@ def added_rows(store: CatalogStore, run_id: str) -> DataFrame:
     return store.row_counts(run_id).withColumnRenamed("rows", "added")
 
 
+def quarantine_new(store: CatalogStore, rejects: DataFrame, run_id: str) -> None:
+    """Add the rejected items (target, id, reason) that earlier runs have not added."""
+    fresh = rejects.exceptAll(quarantine(store))
+    store.append("quarantine", "quarantine", fresh.withColumn("run_id", F.lit(run_id)), run_id)
+
+
 def quarantine(store: CatalogStore, run_id: str | None = None) -> DataFrame:
-    """Rejected items: target, id, reason (of one run, or of all runs)."""
-    q = store.table("quarantine")
+    """Rejected items of the catalogue tables: target, id, reason (added by one run, or by all)."""
+    q = store.table("quarantine").where(F.col("target").isin(*CATALOG_TABLES))
     if run_id is not None:
         q = q.where(F.col("run_id") == run_id)
     return q.select("target", "id", "reason")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RAW_TABLES = (
@@ -52,13 +52,20 @@ LAST_YEAR = 2021
 
 @dataclass
 class RawTables:
-    """The raw response tables under one folder, read lazily."""
+    """The raw response tables under one folder, read lazily.
+
+    With ``landed_before``, a timestamp column, only responses that landed earlier.
+    """
 
     spark: SparkSession
     root: str
+    landed_before: Column | None = None
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        rows = self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        if self.landed_before is None or name not in RAW_TABLES:
+            return rows
+        return rows.where(F.col("landed_at") < self.landed_before)
 
     @property
     def listing_pages(self) -> DataFrame:

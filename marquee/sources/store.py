@@ -1,16 +1,19 @@
-"""The eight catalogue tables as stored Parquet, append-only.
+"""The eight catalogue tables as stored Parquet.
 
 Each write of a table is one Spark job into a fresh batch folder. Only
 after that job has committed does the store append a one-row record to
-``_commits`` (table, step, run, folder, rows). Readers read exactly the
-committed folders, so a write cut off half way is never seen, and a load
-restarted with the same run ID skips the steps it has already committed.
+``_commits`` (table, step, run, folder, rows, version). Readers read exactly
+the committed folders of a table's latest version, so a write cut off half
+way is never seen, and a load restarted with the same run ID skips the steps
+it has already committed. Folders of earlier versions stay where they are, for
+readers that still use them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -62,11 +65,17 @@ CATALOG_TABLES = (
     "person_data",
 )
 
-_COMMIT_SCHEMA = "step string, table string, run_id string, path string, rows bigint, committed_at timestamp"
+_COMMIT_SCHEMA = "step string, table string, run_id string, path string, rows bigint, committed_at timestamp, " \
+                 "version int"
+
+
+def _record(step: str, table: str, run_id: str, path: str, rows: int, version: int) -> Row:
+    return Row(step=step, table=table, run_id=run_id, path=path, rows=rows,
+               committed_at=_dt.datetime.now(_dt.timezone.utc), version=version)
 
 
 class CatalogStore:
-    """Append-only tables under ``root``, with a commit record per write."""
+    """Versioned tables under ``root``, with a commit record per write."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -92,28 +101,40 @@ class CatalogStore:
     def done(self, step: str, run_id: str) -> bool:
         return any(r.step == step and r.run_id == run_id for r in self._commit_rows())
 
+    def _commit(self, records: list[Row]) -> None:
+        # One file, so readers see all of the records or none.
+        self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_commits")
+        if self._known is not None:
+            self._known = self._known + records
+
+    def _version(self, table: str) -> int:
+        return max((r.version for r in self._commit_rows() if r.table == table), default=0)
+
+    def _batches(self, table: str) -> list:
+        """Commit records of the latest version of ``table``."""
+        version = self._version(table)
+        return [r for r in self._commit_rows() if r.table == table and r.version == version]
+
     # -- reading ----------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
-        paths = sorted({r.path for r in self._commit_rows() if r.table == name and r.rows > 0})
+        paths = sorted({r.path for r in self._batches(name) if r.rows > 0})
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def row_counts(self, run_id: str | None = None) -> DataFrame:
         """Rows per catalogue table, in all runs or only in ``run_id``."""
-        commits = self.commits().where(F.col("table").isin(*CATALOG_TABLES))
-        if run_id is not None:
-            commits = commits.where(F.col("run_id") == run_id)
-        counts = commits.groupBy("table").agg(F.sum("rows").alias("rows"))
-        names = self.spark.createDataFrame([(t,) for t in CATALOG_TABLES], "table string")
-        return (names.join(counts, "table", "left")
-                .select(F.col("table").alias("table_name"),
-                        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
+        counts = [(t, sum(r.rows for r in self._batches(t) if run_id in (None, r.run_id))) for t in CATALOG_TABLES]
+        return self.spark.createDataFrame(counts, "table_name string, rows bigint")
 
     # -- writing ----------------------------------------------------------
-    def append(self, step: str, table: str, df: DataFrame, run_id: str) -> int:
-        """Write ``df`` as a new batch of ``table`` and commit it under ``step``."""
+    def append(self, step: str, table: str, df: DataFrame, run_id: str, replace: bool = False) -> int:
+        """Write ``df`` as a new batch of ``table`` and commit it under ``step``.
+
+        With ``replace``, the batch begins a new version of the table.
+        """
         schema = self.spark.createDataFrame([], TABLE_SCHEMAS[table]).schema
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         cluster = CLUSTER_COLUMNS.get(table)
@@ -126,9 +147,15 @@ class CatalogStore:
         out.write.mode("errorifexists").parquet(path)
         # Counting the written files reads only their Parquet footers.
         rows = self.spark.read.schema(schema).parquet(path).count()
-        values = (step, table, run_id, path, rows, _dt.datetime.now(_dt.timezone.utc))
-        record = self.spark.createDataFrame([values], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        if self._known is not None:
-            self._known = self._known + [Row(**dict(zip(record.columns, values)))]
+        self._commit([_record(step, table, run_id, path, rows, self._version(table) + replace)])
         return rows
+
+    def adopt(self, other: CatalogStore, tables: Iterable[str], run_id: str) -> None:
+        """Make the tables of ``other`` the new versions of the same tables here, all at once.
+
+        The files stay where ``other`` wrote them.
+        """
+        records = [_record(f"adopt/{table}", table, run_id, batch.path, batch.rows, self._version(table) + 1)
+                   for table in tables for batch in other._batches(table)]
+        if records:
+            self._commit(records)
