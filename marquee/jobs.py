@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import analytics, catalog, graph, models, pages, quality, refresh, reports, search
+from marquee.plans import analytics, catalog, graph, history, models, pages, quality, refresh, reports, search
 from marquee.plans.workspace import catalog_for, catalog_root
 from marquee.streaming import jobs as streams
 from marquee.functions import is_single_keyword
@@ -67,6 +67,12 @@ def refresh_catalog(spark: SparkSession, raw_root: str, days: int = 7) -> DataFr
     return refresh.refresh_catalog(spark, raw, store, run_id="refreshed")
 
 
+def award_link_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The movie-award links that each weekly load added."""
+    store = CatalogStore(spark, catalog_root(spark, raw_root, None, f"award-history-{uuid.uuid4().hex[:12]}"))
+    return history.award_link_history(spark, raw_root, store)
+
+
 def discover_movie_ids(spark: SparkSession, raw_root: str) -> DataFrame:
     """First 50 listed movie IDs per year: year, pos, movie_id."""
     return catalog.discover_movie_ids(_raw(spark, raw_root), per_year=50)

@@ -117,9 +117,10 @@ class CatalogStore:
         return [r for r in self._commit_rows() if r.table == table and r.version == version]
 
     # -- reading ----------------------------------------------------------
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, run_id: str | None = None) -> DataFrame:
+        """The rows of a table, of all runs or only those that ``run_id`` added."""
         schema = TABLE_SCHEMAS[name]
-        paths = sorted({r.path for r in self._batches(name) if r.rows > 0})
+        paths = sorted({r.path for r in self._batches(name) if r.rows > 0 and run_id in (None, r.run_id)})
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
