@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from marquee.session import ship_package, work_dir
 
 # Vectors of one inverted list that a task compares with as many others.
 PART = 1_000
+# Candidates looked at for each pivot wanted.
+CANDIDATES = 16
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -29,12 +32,29 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def _apart(units: np.ndarray, most: int, threshold: float) -> np.ndarray:
+    """The first rows, ``most`` at the most, that lie apart from each other.
+
+    Pivots within a group of near copies would be ordered by noise alone, so
+    such a group gets one. What counts as near follows how close the vectors
+    lie in general, but two linked vectors are never both pivots.
+    """
+    usual = max(0.0, float(np.quantile(units[:256] @ units.T, 0.01)))
+    limit = min(usual + 0.8 * (1 - usual), max(0.8, 2 * threshold * threshold - 1))
+    free, chosen = np.ones(len(units), bool), []
+    while len(chosen) < most and free.any():
+        chosen.append(int(np.argmax(free)))
+        free &= units @ units[chosen[-1]] < limit
+        free[chosen[-1]] = False
+    return units[chosen]
+
+
 def similar_vectors(vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
                     threshold: float = 0.98, pivots: int = 256, nearest: int = 10, shared: int = 2) -> DataFrame:
     """Link vectors of one label whose cosine is ``threshold`` or more.
 
-    The ``pivots`` reference points are vectors of the table, chosen by the
-    hash of their id; every vector is indexed by its ``nearest`` pivots, and
+    The reference points, ``pivots`` at the most, are vectors of the table
+    that lie apart, taken in the order of their hashed ids; every vector is indexed by its ``nearest`` pivots, and
     pairs with at least ``shared`` of them in common are verified. Returns
     per row: vec_id, n_links (other rows linked), component_id (smallest id
     reachable by links) and kept (vec_id is component_id). Rows with a null
@@ -50,10 +70,12 @@ def similar_vectors(vectors: DataFrame, *, vec_id: str = "vec_id", vector: str =
     usable = rows.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     entries = (usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                .withColumn("length", F.size("vector")).checkpoint())
-    points: dict[int, list] = {}
-    for row in entries.orderBy(F.xxhash64("id"), "id").limit(pivots).select("length", "vector").collect():
-        points.setdefault(row["length"], []).append(row["vector"])
-    known = {length: _matrix(pa.array(list(map(list, found)))) for length, found in points.items()}
+    candidates = (entries.orderBy(F.xxhash64("id"), "id").limit(CANDIDATES * pivots)
+                  .select("length", "vector").toArrow())
+    lengths, counts = np.unique(candidates["length"].to_numpy(), return_counts=True)
+    known = {length: _apart(_matrix(candidates.filter(pc.equal(candidates["length"], length))["vector"]),
+                            -(-pivots * count // candidates.num_rows), threshold)
+             for length, count in zip(lengths.tolist(), counts.tolist())}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -111,6 +111,19 @@ def test_similar_vectors_leave_odd_ones_alone(spark):
     assert found[0]["n_links"] == 2 and all(found[n]["n_links"] == 0 for n in (200, 201, 202, 203, 204, 206))
 
 
+def test_similar_vectors_are_found_in_a_large_group_of_near_copies(spark):
+    pick = np.random.default_rng(5)
+    base = pick.standard_normal((3000, 64))
+    base[:1000] = base[0] + 0.13 * pick.standard_normal((1000, 64))
+    units = base / np.linalg.norm(base, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    rows = [(n, v.tolist(), 1) for n, v in enumerate(base)]
+    found = rows_by_id(vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")), "vec_id")
+    assert links.sum() > 100_000
+    assert sum(r["n_links"] for r in found.values()) >= 0.99 * links.sum()
+    assert all(found[n]["n_links"] <= links[n] for n in found)
+
+
 def test_repeated_strings_equal_looking_up_every_window(docs, none, texts):
     first: dict[bytes, int] = {}
     found = rows_by_id(parsing.repeated_strings(docs))
