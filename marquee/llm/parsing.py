@@ -9,9 +9,11 @@ of phrases stands for all of them.
 Suffixes of the corpus are ordered in two steps. Phrases with different
 triggers never share a string of full width, so the dictionary is dealt out
 by trigger. Where one trigger has several different phrases, a suffix array
-of those dictionary entries brings their equal strings together. The parse,
-which says which document holds which phrase, carries the result back to
-every place in the corpus.
+of those dictionary entries brings their equal strings together. At the edges
+of a passage that many documents share, one trigger has a different phrase in
+nearly every document; the strings of such phrases are dealt out by their own
+fingerprints instead. The parse, which says which document holds which phrase,
+carries the result back to every place in the corpus.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ from marquee.session import ship_package
 BLOCK_BYTES = 1 << 20
 # Text bytes whose phrases one owner holds; about a million phrases.
 OWNER_BYTES = 12 << 20
-# What an owner says about a phrase.
-NEW, COPIED, COMPARE = 0, 1, 2
+# A trigger with more phrases than this to compare is frequent.
+FREQUENT = 1_000
+# What an owner says about a phrase; SPREAD is COMPARE for frequent triggers.
+NEW, COPIED, COMPARE, SPREAD = 0, 1, 2, 3
 
 PHRASES = pa.schema([("block", pa.int64()), ("owner", pa.int32()), ("triggers", pa.binary()), ("phrases", pa.binary()),
                      ("ids", pa.binary()), ("counts", pa.binary())])
@@ -73,13 +77,23 @@ class Parse:
         # Triggers are the lowest of their surroundings; mixed again, they
         # spread evenly over the owners.
         self.triggers = mix(rolling[chosen[self.starts]])
-        self.prints = run_fingerprints(prefix_sums(values), self.starts, self.lasts + width)
+        self.width, self.sums = width, prefix_sums(values)
+        self.prints = run_fingerprints(self.sums, self.starts, self.lasts + width)
         text = np.searchsorted(self.texts.bounds, self.starts, side="right") - 1
         self.ids = table["doc_id"].to_numpy()[text]
         _, firsts, entry = np.unique(self.prints, return_index=True, return_inverse=True)
         rank = np.argsort(np.argsort(firsts))
         self.firsts, self.entry = np.sort(firsts), rank[entry]
 
+    def windows(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The windows of some phrases: position and id of each, the position
+        among them of the first equal one, and the fingerprints."""
+        counts = self.lasts[phrases] - self.starts[phrases] + 1
+        at = _ranges(self.starts[phrases], counts)
+        prints = run_fingerprints(self.sums, at, at + self.width)
+        _, firsts, entry = np.unique(prints, return_index=True, return_inverse=True)
+        return at, np.repeat(self.ids[phrases], counts), firsts[entry], prints
+
 
 def repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 50,
                      trigger: int = 24) -> DataFrame:
@@ -124,7 +138,9 @@ def repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
         # A trigger with one phrase only has nothing to compare.
         lowest = least_by_group(triggers, phrases, order)
         highest = ~least_by_group(triggers, ~phrases, order)
-        said = np.where(copied, COPIED, np.where(lowest < highest, COMPARE, NEW)).astype(np.uint8)
+        _, trigger_of = np.unique(triggers, return_inverse=True)
+        frequent = (np.bincount(trigger_of, ~copied) > FREQUENT)[trigger_of]
+        said = np.where(copied, COPIED, np.where(lowest < highest, np.where(frequent, SPREAD, COMPARE), NEW)).astype(np.uint8)
         return pa.table({"block": table["block"], "owner": table["owner"],
                          "said": pa.array([said[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
                          "repeats": pa.nulls(len(messages), pa.binary())})
@@ -152,24 +168,42 @@ def repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
                              "lengths": (parse.lasts[mine] - parse.starts[mine] + width).astype(np.int32).tobytes(),
                              "bytes": b"".join([data[x:y].tobytes() for x, y in zip(
                                  parse.starts[mine].tolist(), (parse.lasts[mine] + width).tolist())])})
+        _, ids, first, prints = parse.windows(parse.firsts[said == SPREAD])
+        own = np.unique(first)
+        order, edges = grouped(owner_of(prints[own], owners), owners)
+        for owner, (a, b) in enumerate(zip(edges, edges[1:])):
+            if a < b:
+                mine = own[order[a:b]]
+                # Fingerprints have owners of their own, numbered after the others.
+                sent.append({"block": table["block"][0].as_py(), "owner": owners + owner, **pack_ids(ids[mine]),
+                             "lengths": None, "bytes": prints[mine].tobytes()})
         return pa.Table.from_pylist(sent, ENTRIES)
 
+    def answered(table: pa.Table, seen: np.ndarray, windows: list[np.ndarray]) -> pa.Table:
+        """One bit for each window of every message."""
+        ends = np.cumsum([0, *[int(n.sum()) for n in windows]])
+        return pa.table({"block": table["block"], "owner": table["owner"], "said": pa.nulls(len(table), pa.binary()),
+                         "repeats": pa.array([np.packbits(seen[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary())})
+
     def compare(table: pa.Table) -> pa.Table:
         """Sort the suffixes of the dictionary; say which a smaller id has too."""
         messages = table.to_pylist()
+        if messages[0]["owner"] >= owners:
+            lengths = [np.array([len(m["bytes"]) // 8]) for m in messages]
+            prints = np.frombuffer(b"".join([m["bytes"] for m in messages]), np.uint64)
+            ids = np.concatenate([unpack_ids(m) for m in messages])
+            return answered(table, ids > least_by_group(prints, ids, np.argsort(prints)), lengths)
         data = np.frombuffer(b"".join([m["bytes"] for m in messages]), np.uint8)
         lengths = [np.frombuffer(m["lengths"], np.int32) for m in messages]
-        windows = np.concatenate(lengths) - width + 1
+        lengths = [n - width + 1 for n in lengths]
+        windows = np.concatenate(lengths)
         ids = np.repeat(np.concatenate([unpack_ids(m) for m in messages]), windows)
         inside = np.ones(len(data), bool)
         for back in range(1, width):
             inside[np.cumsum(windows + width - 1) - back] = False
         strings = np.lib.stride_tricks.sliding_window_view(data, width)[np.flatnonzero(inside)]
         strings = np.ascontiguousarray(strings).view(f"S{width}").ravel()
-        seen = ids > least_by_group(strings, ids, np.argsort(strings))
-        ends = np.cumsum([0, *[int((n - width + 1).sum()) for n in lengths]])
-        return pa.table({"block": table["block"], "owner": table["owner"], "said": pa.nulls(len(messages), pa.binary()),
-                         "repeats": pa.array([np.packbits(seen[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary())})
+        return answered(table, ids > least_by_group(strings, ids, np.argsort(strings)), lengths)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = by_id(table)
@@ -177,13 +211,21 @@ def repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
         said, order, edges = verdicts(parse, answers)
         data = parse.texts.data
         repeated = np.zeros(max(0, len(data) - width + 1), bool)
+        at, ids, first, prints = parse.windows(parse.firsts[said == SPREAD])
+        own = np.unique(first)
+        dealt, ends = grouped(owner_of(prints[own], owners), owners)
+        elsewhere = np.zeros(len(at), bool)
         for owner, bits in zip(answers["owner"].to_pylist(), answers["repeats"].to_pylist()):
-            if bits is not None:
+            if bits is not None and owner >= owners:
+                mine = own[dealt[ends[owner - owners]:ends[owner - owners + 1]]]
+                elsewhere[mine] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(mine)).astype(bool)
+            elif bits is not None:
                 mine = order[edges[owner]:edges[owner + 1]]
                 mine = parse.firsts[mine[said[mine] == COMPARE]]
                 counts = parse.lasts[mine] - parse.starts[mine] + 1
                 bits = np.unpackbits(np.frombuffer(bits, np.uint8), count=int(counts.sum())).astype(bool)
                 repeated[_ranges(parse.starts[mine], counts)[bits]] = True
+        repeated[at] = repeated[at] | elsewhere[first] | (ids > ids[first])
         # Later phrases equal to an entry: whole copies in another document,
         # and the same answer within the entry's own.
         first = parse.firsts[parse.entry]

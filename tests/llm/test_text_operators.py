@@ -138,6 +138,29 @@ def test_repeated_strings_equal_looking_up_every_window(docs, none, texts):
     assert parsing.repeated_strings(none).count() == 0
 
 
+def test_strings_at_the_edges_of_a_common_passage_are_spread_over_tasks(spark, monkeypatch):
+    pick = random.Random(11)
+    write = lambda n: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage, least = write(200), parsing.least_by_group
+
+    def watched(groups, values, order):
+        assert len(groups) < 15_000, "too many strings in one task"
+        return least(groups, values, order)
+
+    monkeypatch.setattr(parsing, "least_by_group", watched)
+    monkeypatch.setattr(parsing, "OWNER_BYTES", 40_000)
+    monkeypatch.setattr(parsing, "BLOCK_BYTES", 100_000)
+    texts = {i: write(60) + passage + write(60) for i in range(1500)}
+    found = rows_by_id(parsing.repeated_strings(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    first: dict[str, int] = {}
+    for i, text in texts.items():
+        gone = [False] * len(text)
+        for n in range(len(text) - 49):
+            if first.setdefault(text[n:n + 50], i) < i:
+                gone[n:n + 50] = [True] * 50
+        assert found[i]["kept"].decode() == "".join(c for c, g in zip(text, gone) if not g)
+
+
 def test_repeated_passages_equal_looking_up_every_window(docs, none, texts, monkeypatch):
     monkeypatch.setattr(passages, "GROUP_BYTES", 5_000)
     monkeypatch.setattr(passages, "BLOCK_BYTES", 4_000)
