@@ -199,6 +199,23 @@ def test_licences_are_found_inside_texts(spark):
     assert [[m["license"] for m in found[i]["licenses"]] for i in range(1, 5)] == [["MIT"], [], [], ["Apache-2.0"]]
 
 
+def test_licences_are_told_apart_by_name_and_version(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+           "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = licenses.NOTICES["BSD-2-Clause"][0]
+    cases = [
+        ("Licensed under the GNU General Public License, version 2.", ["GPL-2.0"]), (gnu.format("General", 2), ["GPL-2.0"]),
+        (gnu.format("General", 3), ["GPL-3.0"]), (gnu.format("Affero General", 3), ["AGPL-3.0"]),
+        (gnu.format("Lesser General", 2.1), ["LGPL-2.1"]), (bsd, ["BSD-2-Clause"]),
+        (bsd.replace("THIS SOFTWARE", "3. Neither the name of the holder " + licenses.NOTICES["BSD-3-Clause"][1] + ". THIS SOFTWARE"),
+         ["BSD-3-Clause"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("// SPDX-License-Identifier: (EUPL-1.2 OR GPL-2.0-only WITH Classpath-exception-2.0)\nint x;", ["EUPL-1.2", "GPL-2.0"]),
+        ("SPDX-License-Identifier: MIT", ["MIT"])]
+    found = rows_by_id(licenses.find_licenses(spark.createDataFrame([(n, t) for n, (t, _) in enumerate(cases)], "doc_id long, text string")))
+    assert [[m["license"] for m in found[n]["licenses"]] for n in range(len(cases))] == [names for _, names in cases]
+
+
 def test_exact_copies_keep_the_longest_text(docs, none, texts):
     groups: dict[str, list[int]] = {}
     for i, text in texts.items():
