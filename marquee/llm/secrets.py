@@ -3,7 +3,7 @@
 Candidates are matched by pattern. Their fingerprints are then counted over
 the whole corpus: a value that several owners carry is a widely copied
 example, and a value that one owner alone carries looks live. Opaque strings
-without a telling keyword only count as secrets when one owner has them.
+without a telling keyword count as secrets unless they are widely copied.
 """
 
 from __future__ import annotations
@@ -54,16 +54,24 @@ def _listed(spans: Column) -> Column:
         ":", F.get(names, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _spread(carriers: DataFrame, owners: str, repositories: str) -> DataFrame:
+    """Per value, how many owners and repositories carry it."""
+    return (carriers.select("value", "owner", "repository").distinct()
+            .groupBy("value", "owner").agg(F.count("*").alias("held"))
+            .groupBy("value").agg(F.sum("held").alias(repositories), F.count("*").alias(owners)))
+
+
 def find_secrets(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                 repository: str = "doc_id", owner: str = "source") -> DataFrame:
+                 repository: str = "doc_id", owner: str = "source", widely: int = 5) -> DataFrame:
     """One row per document with its secrets.
 
     ``spans`` is an array of (start, rank, end, owners, repositories), sorted;
     rank is the position in KINDS, and positions count code points with the
     end exclusive. owners and repositories tell how many distinct ones carry
     the same value anywhere in the corpus; a null owner is one owner. Opaque
-    strings are listed only when a single owner has them and no other secret
-    overlaps them. Documents with null, empty or clean texts have an empty
+    strings are left out where another secret overlaps them, and when at least
+    ``widely`` owners and as many repositories have them in different texts;
+    copies of one text count once there. Documents with null, empty or clean texts have an empty
     array. Rows that share an id each get the secrets of all of them.
     """
     work_dir(docs.sparkSession)
@@ -77,15 +85,16 @@ def find_secrets(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
         F.col("base"), lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
     found = (rows.filter(suspect[0] | suspect[1] | suspect[2] | suspect[3])
              .withColumn("base", base)
-             .select("doc_id", "repository", "owner", F.explode(F.concat("base", opaque)).alias("span"))
-             .select("doc_id", "repository", "owner", "span.start", "span.rank", "span.end",
+             .select("doc_id", "repository", F.coalesce("owner", F.lit("")).alias("owner"), F.xxhash64("text").alias("body"),
+                     F.explode(F.concat("base", opaque)).alias("span"))
+             .select("doc_id", "repository", "owner", "body", "span.start", "span.rank", "span.end",
                      F.sha2("span.value", 256).alias("value"))
              .checkpoint())
-    spread = (found.select("value", F.coalesce("owner", F.lit("")).alias("owner"), "repository").distinct()
-              .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-              .groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")))
+    texts = (found.groupBy("value", "body").agg(F.min(F.struct("owner", "repository")).alias("one"))
+             .select("value", "one.owner", "one.repository"))
+    spread = _spread(found, "owners", "repositories").join(_spread(texts, "text_owners", "text_repositories"), "value")
     secrets = (found.join(spread, "value")
-               .filter((F.col("rank") < len(PATTERNS)) | (F.col("owners") == 1))
+               .filter((F.col("rank") < len(PATTERNS)) | (F.least("text_owners", "text_repositories") < widely))
                .groupBy(F.col("doc_id").alias("of"))
                .agg(F.array_sort(F.collect_set(F.struct("start", "rank", "end", "owners", "repositories"))).alias("spans")))
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int,owners:bigint,repositories:bigint>>")

@@ -74,6 +74,16 @@ def test_secrets_are_placed_and_widely_copied_values_told_apart(spark):
     assert found[5]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_opaque_secrets_are_hidden_only_when_widely_copied(spark):
+    # All credentials here are made up.
+    copied, wide = "Zk3" * 12, "Qy7" * 12
+    rows = [(n, f"see {copied}", None, f"s{n}", 0, "", "") for n in range(6)]
+    rows += [(10 + n, f"text {n} {wide}", None, f"s{n}", 0, "", "") for n in range(6)]
+    found = rows_by_id(secrets.secret_report(secrets.find_secrets(spark.createDataFrame(rows, SCHEMA))))
+    assert [found[n]["spans"] for n in range(6)] == ["opaque:4:40"] * 6
+    assert [found[10 + n]["spans"] for n in range(6)] == [""] * 6
+
+
 def test_languages_are_learnt_and_mixtures_seen(spark, none):
     pick = random.Random(3)
     write = lambda letters, n: " ".join("".join(pick.choices(letters, k=5)) for _ in range(n))
