@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, exact, jaccard, language, licenses, mixing, parsing, passages, secrets, vectors
+from marquee.llm import (
+    bpe, exact, jaccard, language, licenses, mixing, neighbours, parsing, passages, phrases, secrets, vectors)
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +75,16 @@ def repeated_word_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the 20-word passages that were seen before."""
     found = passages.repeated_passages(_documents(spark, root))
     return found.select("doc_id", "n_words", _removed(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_products(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the greatest inner product, in steps of 1/64."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), neighbours.in_steps("embedding", 64).alias("vector"))
+    return neighbours.top_products(vectors.where("id % 20 = 0"), vectors, k=20)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.find_collocations(_documents(spark, root)).select(
+        "lang", "rank", F.array_join("words", " ").alias("phrase"), "a", "l", "r", "n", "score")
