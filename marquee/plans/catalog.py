@@ -336,8 +336,12 @@ def load_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, per_y
     ``quarantine`` does not hold yet, with their reasons, in one batch.
     Restarting with the same ``run_id`` skips committed steps; ``steps``
     runs only some of them (a later call with all steps finishes the run).
+    The first load records which responses the tables cover; a later load
+    leaves stored rows as they are, so it covers no more.
     """
     run_id = run_id or uuid.uuid4().hex[:16]
+    if not store.started():
+        store.publish("responses", run_id, raw.last_landing())
     inputs = LoadInputs.from_raw(raw, per_year)
     actor_ids = director_ids = None
 
@@ -387,7 +391,8 @@ def load_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, per_y
             elif step == "movie_description":
                 write(step, description_rows(inputs.movies, store.table("movie_data"))[0])
             elif step == "description_postings":
-                write(step, description_postings(store.table("movie_description")))
+                # Only the descriptions that this run added lack their words.
+                write(step, description_postings(store.table("movie_description", run_id)))
             elif step == "awards":
                 stored = store.table("awards")
                 top = stored.agg(F.max("award_id")).first()[0]

@@ -9,6 +9,8 @@ per-year movie listing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,6 +69,15 @@ class RawTables:
             return rows
         return rows.where(F.col("landed_at") < self.landed_before)
 
+    def landed_since(self, name: str, time: datetime) -> DataFrame:
+        """Responses of one table that landed at ``time`` or later."""
+        return self.table(name).where(F.col("landed_at") >= F.lit(time))
+
+    def last_landing(self) -> datetime | None:
+        """When the last response landed."""
+        landed = reduce(DataFrame.unionAll, [self.table(t).agg(F.max("landed_at")) for t in RAW_TABLES])
+        return landed.agg(F.max(landed.columns[0])).first()[0]
+
     @property
     def listing_pages(self) -> DataFrame:
         return self.table("listing_pages")

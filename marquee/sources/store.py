@@ -7,6 +7,10 @@ the committed folders of a table's latest version, so a write cut off half
 way is never seen, and a load restarted with the same run ID skips the steps
 it has already committed. Folders of earlier versions stay where they are, for
 readers that still use them.
+
+A merge writes only what it changes: a batch of new rows, and the keys of the
+earlier rows that they replace or that are gone. Readers leave these out. Once
+many batches have come together, ``compact`` writes a table as one version.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -66,12 +71,14 @@ CATALOG_TABLES = (
 )
 
 _COMMIT_SCHEMA = "step string, table string, run_id string, path string, rows bigint, committed_at timestamp, " \
-                 "version int"
+                 "version int, position int, removed string, removed_rows bigint, covers timestamp"
 
 
-def _record(step: str, table: str, run_id: str, path: str, rows: int, version: int) -> Row:
+def _record(step: str, table: str, run_id: str, path: str | None, rows: int, version: int, position: int = 0,
+            removed: str | None = None, removed_rows: int = 0, covers: _dt.datetime | None = None) -> Row:
     return Row(step=step, table=table, run_id=run_id, path=path, rows=rows,
-               committed_at=_dt.datetime.now(_dt.timezone.utc), version=version)
+               committed_at=_dt.datetime.now(_dt.timezone.utc), version=version, position=position,
+               removed=removed, removed_rows=removed_rows, covers=covers)
 
 
 class CatalogStore:
@@ -81,6 +88,7 @@ class CatalogStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: list | None = None
+        self._merged: list[Row] = []
 
     # -- commit records -------------------------------------------------
     def commits(self) -> DataFrame:
@@ -96,7 +104,7 @@ class CatalogStore:
         # is the only writer, so it re-reads them only after its own appends.
         if self._known is None:
             self._known = self.commits().collect()
-        return self._known
+        return self._known + self._merged
 
     def done(self, step: str, run_id: str) -> bool:
         return any(r.step == step and r.run_id == run_id for r in self._commit_rows())
@@ -112,30 +120,75 @@ class CatalogStore:
         return max((r.version for r in self._commit_rows() if r.table == table), default=0)
 
     def _batches(self, table: str) -> list:
-        """Commit records of the latest version of ``table``."""
+        """Commit records of the latest version of ``table``, oldest first."""
         version = self._version(table)
-        return [r for r in self._commit_rows() if r.table == table and r.version == version]
+        return sorted((r for r in self._commit_rows() if r.table == table and r.version == version),
+                      key=lambda r: (r.position, r.path or ""))
+
+    def _next_position(self, table: str) -> int:
+        return max((r.position for r in self._commit_rows() if r.table == table), default=-1) + 1
 
     # -- reading ----------------------------------------------------------
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        schema = TABLE_SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(*sorted(paths)) if paths else self.spark.createDataFrame([], schema)
+
     def table(self, name: str, run_id: str | None = None) -> DataFrame:
         """The rows of a table, of all runs or only those that ``run_id`` added."""
-        schema = TABLE_SCHEMAS[name]
-        paths = sorted({r.path for r in self._batches(name) if r.rows > 0 and run_id in (None, r.run_id)})
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        batches = self._batches(name)
+        if run_id is not None:
+            return self._read(name, [r.path for r in batches if r.rows > 0 and r.run_id == run_id])
+        # Rows between two merges lack the keys that all later merges removed.
+        parts, paths, removed = [], [], None
+        for batch in reversed(batches):
+            if batch.rows > 0:
+                paths.append(batch.path)
+            if batch.removed:
+                parts.append((paths, removed))
+                keys = self.spark.read.parquet(batch.removed)
+                paths, removed = [], keys if removed is None else removed.unionByName(keys)
+        parts.append((paths, removed))
+        rows = [self._read(name, paths) if removed is None else
+                self._read(name, paths).join(removed, list(PRIMARY_KEYS[name]), "left_anti")
+                for paths, removed in parts if paths]
+        return reduce(DataFrame.unionByName, rows) if rows else self._read(name, [])
 
     def row_counts(self, run_id: str | None = None) -> DataFrame:
-        """Rows per catalogue table, in all runs or only in ``run_id``."""
-        counts = [(t, sum(r.rows for r in self._batches(t) if run_id in (None, r.run_id))) for t in CATALOG_TABLES]
+        """Rows held per catalogue table, or rows that ``run_id`` added."""
+        counts = [(t, sum(r.rows - (r.removed_rows or 0) for r in self._batches(t)) if run_id is None else
+                   sum(r.rows for r in self._batches(t) if r.run_id == run_id)) for t in CATALOG_TABLES]
         return self.spark.createDataFrame(counts, "table_name string, rows bigint")
 
+    def file_counts(self) -> dict[str, int]:
+        """Files that hold the current rows of each catalogue table."""
+        return {t: len(self._read(t, [r.path for r in self._batches(t) if r.rows > 0]).inputFiles()) for t in CATALOG_TABLES}
+
+    def started(self) -> bool:
+        return bool(self._commit_rows())
+
+    def unfinished_run(self) -> str | None:
+        """The run that began the first load, as long as no other has written."""
+        return next((r.run_id for r in self._commit_rows()), None)
+
+    def finished(self, steps: Iterable[str]) -> bool:
+        """Whether some run has committed each of ``steps``."""
+        return set(steps) <= {r.step for r in self._commit_rows()}
+
+    def covered(self) -> _dt.datetime | None:
+        """The landing time up to which the tables follow from all responses."""
+        return max((r.covers for r in self._commit_rows() if r.covers), default=None)
+
     # -- writing ----------------------------------------------------------
     def append(self, step: str, table: str, df: DataFrame, run_id: str, replace: bool = False) -> int:
         """Write ``df`` as a new batch of ``table`` and commit it under ``step``.
 
         With ``replace``, the batch begins a new version of the table.
         """
+        path, rows = self._write(table, df, f"{run_id}-{step.replace('/', '_')}")
+        self._commit([_record(step, table, run_id, path, rows, self._version(table) + replace, self._next_position(table))])
+        return rows
+
+    def _write(self, table: str, df: DataFrame, name: str) -> tuple[str, int]:
         schema = self.spark.createDataFrame([], TABLE_SCHEMAS[table]).schema
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         cluster = CLUSTER_COLUMNS.get(table)
@@ -144,19 +197,47 @@ class CatalogStore:
             # The key as last columns lets one frequent value span several tasks.
             order = [*cluster, *(c for c in PRIMARY_KEYS[table] if c not in cluster)]
             out = out.repartitionByRange(*order).sortWithinPartitions(*order)
-        path = f"{self.root}/{table}/{run_id}-{step.replace('/', '_')}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{table}/{name}-{uuid.uuid4().hex[:12]}"
         out.write.mode("errorifexists").parquet(path)
         # Counting the written files reads only their Parquet footers.
-        rows = self.spark.read.schema(schema).parquet(path).count()
-        self._commit([_record(step, table, run_id, path, rows, self._version(table) + replace)])
-        return rows
+        return path, self.spark.read.schema(schema).parquet(path).count()
+
+    def merge(self, table: str, rows: DataFrame, removed: DataFrame, run_id: str) -> None:
+        """Add ``rows`` and take out the stored rows whose keys are in ``removed``.
+
+        This object reads the result at once; others see all merges together
+        after ``publish``.
+        """
+        path, added = self._write(table, rows, f"{run_id}-merge")
+        keys = f"{self.root}/{table}/{run_id}-removed-{uuid.uuid4().hex[:12]}"
+        removed.select(*PRIMARY_KEYS[table]).write.mode("errorifexists").parquet(keys)
+        gone = self.spark.read.parquet(keys).count()
+        self._merged.append(_record("merge", table, run_id, path, added, self._version(table), self._next_position(table),
+                                    keys if gone else None, gone))
+
+    def publish(self, step: str, run_id: str, covers: _dt.datetime | None) -> None:
+        """Commit all merges since the last call, with the landing time that the tables now cover."""
+        merged, self._merged = self._merged, []
+        self._commit([*merged, _record(step, "", run_id, None, 0, 0, covers=covers)])
+
+    def compact(self, tables: Iterable[str], run_id: str) -> None:
+        """Write each table's current rows as one new version, clustered as a whole.
+
+        The versions take the place of the old ones all at once.
+        """
+        records = []
+        for table in tables:
+            path, rows = self._write(table, self.table(table), f"{run_id}-compact")
+            records.append(_record(f"compact/{table}", table, run_id, path, rows, self._version(table) + 1,
+                                   self._next_position(table)))
+        self._commit(records)
 
     def adopt(self, other: CatalogStore, tables: Iterable[str], run_id: str) -> None:
         """Make the tables of ``other`` the new versions of the same tables here, all at once.
 
         The files stay where ``other`` wrote them.
         """
-        records = [_record(f"adopt/{table}", table, run_id, batch.path, batch.rows, self._version(table) + 1)
-                   for table in tables for batch in other._batches(table)]
+        records = [_record(f"adopt/{table}", table, run_id, batch.path, batch.rows, self._version(table) + 1, batch.position,
+                           batch.removed, batch.removed_rows) for table in tables for batch in other._batches(table)]
         if records:
             self._commit(records)
