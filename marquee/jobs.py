@@ -15,18 +15,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import analytics, catalog, graph, history, models, pages, quality, refresh, reports, search
+from marquee.plans import (
+    analytics, browse, catalog, erasure, fetching, graph, history, models, pages, quality, refresh, reports, search)
 from marquee.plans.workspace import catalog_for, catalog_root
 from marquee.streaming import jobs as streams
 from marquee.functions import is_single_keyword
 from marquee.sources.raw import RawTables, current_credit_responses, listed_movies
-from marquee.sources.store import CatalogStore
+from marquee.sources.store import TABLE_SCHEMAS, CatalogStore
 
 # Parameters the reports are run with.
 REPORT_GENRE = "Drama"
 REPORT_EVENT = "BAFTA Awards"
 REPORT_MIN_AGE, REPORT_MAX_AGE = 30, 50
 SEARCH_KEYWORD_COUNT = 5
+# People who asked to be erased.
+ERASED_PEOPLE = ("nm00007001", "nm00007002")
+# Where the movie service answers requests.
+SERVICE = "https://api.filmdata.example.test"
 SEARCH_TERMS_RUN = "search-terms"
 
 
@@ -121,6 +126,33 @@ def plan_missing_requests(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.plan_missing_requests(_raw(spark, raw_root))
 
 
+def publish_page_changes(spark: SparkSession, raw_root: str, days: int = 7) -> DataFrame:
+    """What changed on the movie pages in the last ``days`` days; new and changed documents are written."""
+    raw = _raw(spark, raw_root)
+    root = catalog_root(spark, raw_root, None, f"publish-{uuid.uuid4().hex[:12]}")
+    store = CatalogStore(spark, f"{root}/catalog")
+    earlier = RawTables(spark, raw_root, refresh.days_before_last_landing(raw, days))
+    catalog.load_catalog(spark, earlier, store, per_year=None, run_id="earlier")
+    pages.movie_pages(store).write.parquet(f"{root}/published")
+    return pages.publish_changes(spark.read.parquet(f"{root}/published"), pages.movie_pages(catalog_for(spark, raw_root)),
+                                 f"{root}/changes")
+
+
+def erase_people(spark: SparkSession, raw_root: str, person_ids: tuple[str, ...] = ERASED_PEOPLE) -> DataFrame:
+    """Erase people from copies of the responses and of the stored tables: entries erased and held per table."""
+    root = catalog_root(spark, raw_root, None, f"erase-{uuid.uuid4().hex[:12]}")
+    store = CatalogStore(spark, f"{root}/catalog")
+    store.adopt(catalog_for(spark, raw_root), TABLE_SCHEMAS, "copy")
+    return erasure.erase_people(_raw(spark, raw_root), store, person_ids, f"{root}/responses", "erase")
+
+
+def plan_fetches(spark: SparkSession, raw_root: str, base: str = SERVICE) -> DataFrame:
+    """Write the fetcher's work list, and return it."""
+    folder = f"{catalog_root(spark, raw_root, None, 'fetches')}/{uuid.uuid4().hex}"
+    fetching.plan_fetches(_raw(spark, raw_root), base).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def stale_responses(spark: SparkSession, raw_root: str) -> DataFrame:
     """Movies, credits, people and award lists due for another fetch."""
     return quality.stale_responses(_raw(spark, raw_root))
@@ -133,6 +165,12 @@ def build_movie_pages(spark: SparkSession, raw_root: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def build_browse_pages(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Write the lists of movies that visitors page through, and return them."""
+    folder = f"{catalog_root(spark, raw_root, None, 'browse-pages')}/{uuid.uuid4().hex}"
+    return browse.write_pages(browse.browse_pages(catalog_for(spark, raw_root)), folder)
+
+
 def follow_award_pages(spark: SparkSession, raw_root: str) -> DataFrame:
     return quality.follow_award_pages_report(_raw(spark, raw_root))
 
@@ -178,9 +216,9 @@ def search_descriptions(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def validate_search_terms(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Keyword checks; invalid keywords not yet in the catalogue quarantine are added to it."""
+    """Keyword checks; invalid keywords are added to a quarantine of their own, each once."""
     terms = _raw(spark, raw_root).search_terms
-    store = catalog_for(spark, raw_root)
+    store = CatalogStore(spark, catalog_root(spark, raw_root, None, SEARCH_TERMS_RUN))
     known = store.table("quarantine").where(F.col("run_id").startswith(SEARCH_TERMS_RUN)).select("target", "id")
     fresh = search.invalid_search_terms(terms).join(known, ["target", "id"], "left_anti")
     if not fresh.isEmpty():
@@ -193,6 +231,10 @@ def search_requests(spark: SparkSession, raw_root: str) -> DataFrame:
     return search.search_requests(catalog_for(spark, raw_root), _raw(spark, raw_root).search_terms)
 
 
+def rank_search_results(spark: SparkSession, raw_root: str) -> DataFrame:
+    return search.rank_search_results(catalog_for(spark, raw_root), _raw(spark, raw_root).search_terms)
+
+
 def keyword_hit_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     return search.keyword_hit_counts(catalog_for(spark, raw_root), _raw(spark, raw_root).search_terms)
 

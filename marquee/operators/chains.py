@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import work_dir
+
 
 def follow_links(nodes: DataFrame, starts: DataFrame, node: str = "url", link: str = "next",
-                 chain: str = "chain", hops_per_job: int = 1, checkpoint_every: int = 8) -> DataFrame:
+                 chain: str = "chain", most_rounds: int = 64) -> DataFrame:
     """Walk each chain from its start node along ``link``: chain, node, step.
 
     ``nodes`` has one row per node with the node it links to (or null).
@@ -17,57 +18,30 @@ def follow_links(nodes: DataFrame, starts: DataFrame, node: str = "url", link: s
     ``nodes``, or at a node the chain has already visited. The start has
     step 1.
 
-    Every step is one distributed join of the frontier (at most one row
-    per chain, carrying the nodes its chain has visited) with the links;
-    ``hops_per_job`` steps share one job. A round depends only on the
-    previous frontier; every ``checkpoint_every`` rounds the frontier and
-    the rows reached so far are checkpointed to the shared checkpoint
-    folder, so the plan does not grow with chain length and a lost executor
-    repeats at most those rounds. The visited list of a chain is as long as
-    the chain itself.
+    Every round joins the links with themselves, so that they reach twice as
+    far, and takes all places reached so far that much further: a chain of a
+    thousand nodes takes ten rounds and one more that finds nothing new. Rounds
+    are checkpointed to the shared checkpoint folder. Raises an error if
+    ``most_rounds`` don't suffice.
     """
-    links = nodes.select(F.col(node).alias("_from"), F.col(link).alias("_to")).where(F.col("_to").isNotNull())
-    landed = nodes.select(F.col(node).alias("_to"))
-    links = links.join(landed, "_to", "left_semi").checkpoint()
-
-    frontier = starts.select(F.col(chain), F.col(node), F.lit(1).alias("step"),
-                             F.array(F.col(node)).alias("_path")).checkpoint()
-    frontier_step = 1
-    done: list[DataFrame] = []
-    pending: list[DataFrame] = [frontier]
-    rounds = 0
-    while True:
-        # Several hops per job; chains that stop early simply yield no more rows.
-        hop, hops = frontier, []
-        for _ in range(hops_per_job):
-            hop = (hop.join(links, hop[node] == links["_from"])
-                   .where(~F.array_contains("_path", F.col("_to")))
-                   .select(F.col(chain), F.col("_to").alias(node), (F.col("step") + 1).alias("step"),
-                           F.array_append("_path", F.col("_to")).alias("_path")))
-            hops.append(hop)
-        reached = _union(hops).persist(StorageLevel.MEMORY_AND_DISK)
-        if reached.count() == 0:
-            reached.unpersist()
-            break
-        rounds += 1
-        pending.append(reached)
-        frontier_step += hops_per_job
-        frontier = reached.where(F.col("step") == frontier_step)
-        if rounds % checkpoint_every == 0:
-            frontier = frontier.checkpoint()
-            done.append(_union(pending).drop("_path").checkpoint())
-            for df in pending:
-                df.unpersist()
-            pending = []
-    if pending:
-        done.append(_union(pending).drop("_path").checkpoint())
-        for df in pending:
-            df.unpersist()
-    return _union(done)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    work_dir(nodes.sparkSession)
+    landed = nodes.select(F.col(node).alias("at"))
+    links = nodes.select(F.lit(None).cast("string").alias("chain"), F.col(node).alias("origin"), F.col(link).alias("at"),
+                         F.lit(0).alias("step")).join(landed, "at", "left_semi")
+    walks = starts.select(F.col(chain).alias("chain"), F.lit(None).cast("string").alias("origin"), F.col(node).alias("at"),
+                          F.lit(1).alias("step"))
+    # Links have an origin, places reached have a chain.
+    state = links.select(walks.columns).unionByName(walks).checkpoint()
+    reached = None
+    for round_ in range(most_rounds):
+        walks = state.where(F.col("chain").isNotNull())
+        now = walks.count()
+        if now == reached:
+            return walks.select(F.col("chain").alias(chain), F.col("at").alias(node), "step")
+        reached = now
+        jumps = state.where(F.col("origin").isNotNull()).select(F.col("origin").alias("at"), F.col("at").alias("to"))
+        ahead = state.join(jumps, "at").select(
+            "chain", "origin", F.col("to").alias("at"), (F.col("step") + (1 << min(round_, 30))).alias("step"))
+        # A cycle comes back to places that the chain reached in fewer steps.
+        state = walks.unionByName(ahead).groupBy("chain", "origin", "at").agg(F.min("step").alias("step")).checkpoint()
+    raise RuntimeError(f"chains did not end within {most_rounds} rounds")

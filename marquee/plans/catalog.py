@@ -391,8 +391,9 @@ def load_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, per_y
             elif step == "movie_description":
                 write(step, description_rows(inputs.movies, store.table("movie_data"))[0])
             elif step == "description_postings":
-                # Only the descriptions that this run added lack their words.
-                write(step, description_postings(store.table("movie_description", run_id)))
+                # Descriptions of finished runs have their words in the index.
+                unindexed = store.runs("movie_description") - store.runs(step)
+                write(step, description_postings(store.table("movie_description", *unindexed)))
             elif step == "awards":
                 stored = store.table("awards")
                 top = stored.agg(F.max("award_id")).first()[0]

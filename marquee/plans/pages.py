@@ -37,3 +37,34 @@ def movie_pages(t) -> DataFrame:
             .join(people, "movie_id", "left").join(awards, "movie_id", "left")
             .select(*movies.columns, "description", _or_empty("directors", PEOPLE),
                     _or_empty("cast_members", PEOPLE), _or_empty("awards", AWARDS)))
+
+
+def _digests(pages: DataFrame) -> DataFrame:
+    """A digest of each column; award IDs and the order of awards don't count."""
+    awards = F.array_sort(F.transform("awards", lambda a: F.struct(a["event_name"], a["award"], a["outcome"])))
+    fields = sorted(c for c in pages.columns if c != "movie_id")
+    return pages.withColumn("awards", awards).select("movie_id", F.array(*[
+        F.struct(F.lit(c).alias("field"), F.md5(F.to_json(F.struct(c))).alias("digest")) for c in fields]).alias("fields"))
+
+
+def changed_pages(published: DataFrame, pages: DataFrame) -> DataFrame:
+    """How ``pages`` differ from the documents published before.
+
+    One row per movie: movie_id, change (new, removed or changed) and
+    changed_fields (in alphabetical order, of changed documents only).
+    """
+    before, after = _digests(published).withColumnRenamed("fields", "before"), _digests(pages).withColumnRenamed("fields", "after")
+    differ = F.transform(F.array_except("after", "before"), lambda f: f["field"])
+    change = F.when(F.col("before").isNull(), "new").when(F.col("after").isNull(), "removed").when(F.size(differ) > 0, "changed")
+    return (before.join(after, "movie_id", "full").withColumn("change", change).where(F.col("change").isNotNull())
+            .select("movie_id", "change", F.when(F.col("change") == "changed", differ).otherwise(
+                F.array().cast("array<string>")).alias("changed_fields")))
+
+
+def publish_changes(published: DataFrame, pages: DataFrame, folder: str) -> DataFrame:
+    """Write the new and changed documents, and the list of changes, to ``folder``; return the list."""
+    spark = pages.sparkSession
+    changed_pages(published, pages).write.parquet(f"{folder}/changes")
+    changes = spark.read.parquet(f"{folder}/changes")
+    pages.join(changes.where(F.col("change") != "removed"), "movie_id", "left_semi").write.parquet(f"{folder}/documents")
+    return changes

@@ -24,6 +24,7 @@ from marquee.sources.raw import (
     current_credit_responses,
     current_movie_responses,
     current_person_responses,
+    latest_per_key,
 )
 
 LATE_AFTER_SECONDS = 3600
@@ -247,7 +248,8 @@ def namesake_groups(raw: RawTables) -> DataFrame:
 
 def genre_spellings(raw: RawTables) -> DataFrame:
     """Each genre spelling as sent, grouped by folded form: movies using it, movies listing it first."""
-    cur = current_movie_responses(raw).select("movie_id", F.posexplode("results.gen").alias("i", "g"))
+    genres = raw.movie_details.select("movie_id", "fetched_at", F.col("results.gen").alias("gen"))
+    cur = latest_per_key(genres, "movie_id", columns=("gen",)).select("movie_id", F.posexplode("gen").alias("i", "g"))
     g = cur.select("movie_id", "i", F.col("g.genre").alias("spelling")).where(F.col("spelling").isNotNull())
     return g.groupBy(fold("spelling").alias("genre_folded"), "spelling").agg(
         F.countDistinct("movie_id").alias("movies"),

@@ -47,15 +47,18 @@ def top_genres(t, min_year: int = 2017, min_rating: float = WELL_RATED, k: int =
 
 
 def award_winners_in_genre(t, genre: str, min_rating: float = WELL_RATED, min_wins: int = 3,
-                           k: int = 10) -> DataFrame:
-    """Up to k well-rated movies of one genre with at least min_wins wins, by title."""
+                           k: int = 10, page: int = 1) -> DataFrame:
+    """Up to k well-rated movies of one genre with at least min_wins wins, by title.
+
+    Later pages go on where the one before ended.
+    """
     if genre not in GENRES:
         raise ValueError(f"genre must be one of {', '.join(GENRES)}")
     winners = wins_per_movie(t).where(F.col("wins") >= min_wins)
     m = (t.table("movie_data")
          .where((fold("genre") == fold(F.lit(genre))) & (F.col("rating") >= min_rating))
          .join(winners.select("movie_id"), "movie_id", "left_semi"))
-    return m.orderBy(fold("title"), "title", "movie_id").limit(k).select("title", "movie_id")
+    return m.orderBy(fold("title"), "title", "movie_id").offset((page - 1) * k).limit(k).select("title", "movie_id")
 
 
 def avg_length_by_genre(t, min_rating: float = WELL_RATED, min_links: int = 3) -> DataFrame:

@@ -3,20 +3,25 @@
 Reports, search, graph and model jobs read the stored catalogue of a raw
 folder. ``catalog_for`` keeps one catalogue per raw folder and listing cap
 under the shared work folder (``spark.checkpoint.dir``); the first call
-runs the load, and later calls reuse it once every load step has
-committed. A call after an interrupted load finishes that load. The key
-includes a fingerprint of the load code, so a changed load starts afresh.
+runs the load, and later calls refresh it when responses have landed since.
+A call after an interrupted load finishes that load. The key includes a
+fingerprint of the load code, so a changed load starts afresh.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
+from datetime import datetime
+from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.plans.catalog import LOAD_STEPS, load_catalog
+from marquee.plans.catalog import LOAD_STEPS
+from marquee.plans.refresh import refresh_catalog
 from marquee.session import work_dir
 from marquee.sources.raw import RAW_TABLES, RawTables
 from marquee.sources.store import CatalogStore
@@ -39,7 +44,7 @@ def _load_code_version() -> str:
     """
     digest = hashlib.sha1()
     package = Path(__file__).resolve().parents[1]
-    for part in ("plans/catalog.py", "plans/catalog_tables.sql", "sources/raw.py", "sources/store.py",
+    for part in ("plans/catalog.py", "sources/raw.py", "sources/store.py",
                  "functions/text.py", "functions/values.py", "operators/chains.py", "operators/ids.py"):
         digest.update((package / part).read_bytes())
     return digest.hexdigest()[:12]
@@ -53,33 +58,27 @@ def catalog_root(spark: SparkSession, raw_root: str, per_year: int | None = None
     return f"{work_dir(spark)}/marquee/{purpose}-{key}"
 
 
-def landed_run(spark: SparkSession, raw_root: str) -> str:
-    """Name of the load that covers what lies in ``raw_root`` now.
-
-    It follows from the name, size and time of every file, so newly landed
-    responses give a new name, and readers load them.
-    """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(raw_root)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
-    found = []
-    while files.hasNext():
-        status = files.next()
-        path = status.getPath().toString()
-        if any(f"/{table}" in path for table in RAW_TABLES):
-            found.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
-    return "landed-" + hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
-
-
 def catalog_for(spark: SparkSession, raw_root: str, per_year: int | None = None,
                 purpose: str = "catalog") -> CatalogStore:
-    """The catalogue loaded from ``raw_root`` (no listing cap by default).
+    """The catalogue of ``raw_root`` (no listing cap by default), up to date.
 
-    ``purpose`` keeps catalogues that a job modifies apart from the shared one.
+    The first call loads it. Later calls take in what has landed since, so
+    that readers see changed ratings and names. ``purpose`` keeps catalogues
+    that a job modifies apart from the shared one.
     """
     root = catalog_root(spark, raw_root, per_year, purpose)
     with _lock_for(root):
-        store = CatalogStore(spark, root)
-        run_id = landed_run(spark, raw_root)
-        if not all(store.done(step, run_id) for step in LOAD_STEPS):
-            load_catalog(spark, RawTables(spark, raw_root), store, per_year=per_year, run_id=run_id)
+        store, raw = CatalogStore(spark, root), RawTables(spark, raw_root)
+        if not store.finished(LOAD_STEPS) or landed_after(raw, store.covered()):
+            refresh_catalog(spark, raw, store, f"refresh-{uuid.uuid4().hex[:12]}", per_year=per_year)
     return CatalogStore(spark, root)
+
+
+def landed_after(raw: RawTables, covered: datetime | None) -> bool:
+    """Whether responses have landed after ``covered``.
+
+    Parquet statistics rule out files that hold earlier landings only.
+    """
+    parts = [raw.table(t).select("landed_at") for t in RAW_TABLES]
+    landed = reduce(DataFrame.unionAll, parts)
+    return not (landed if covered is None else landed.where(F.col("landed_at") > F.lit(covered))).isEmpty()

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.session import work_dir
+
 RAW_TABLES = (
     "listing_pages",
     "movie_details",
@@ -116,9 +118,29 @@ def latest_per_key(df: DataFrame, key: str, order: tuple[str, ...] = ("fetched_a
     return picked.select(key, *[F.col("_latest")[c].alias(c) for c in cols])
 
 
+# Refetched keys whose newest fetch is sent to every task; some 60 MB.
+MOST_REFETCHED = 1_000_000
+
+
+def without_outdated(df: DataFrame, key: str) -> DataFrame:
+    """``df`` without most rows that a later fetch of the same key replaces.
+
+    Keys and times alone tell which fetch is the newest. Where the refetched
+    keys fit a broadcast, outdated rows are left out as they are read, and
+    their wide columns are never shuffled. Beyond that, all rows stay.
+    """
+    work_dir(df.sparkSession)
+    newest = F.max("fetched_at").alias("_newest")
+    refetched = df.groupBy(key).agg(newest, F.min("fetched_at").alias("_oldest")).where("_oldest < _newest").drop("_oldest").checkpoint()
+    if refetched.count() > MOST_REFETCHED:
+        return df
+    return df.join(F.broadcast(refetched), key, "left").where(
+        F.col("_newest").isNull() | (F.col("fetched_at") == F.col("_newest"))).drop("_newest")
+
+
 def current_movie_responses(raw: RawTables) -> DataFrame:
     """Latest movie detail response per movie: movie_id, fetched_at, results."""
-    return latest_per_key(raw.movie_details, "movie_id", columns=("fetched_at", "results"))
+    return latest_per_key(without_outdated(raw.movie_details, "movie_id"), "movie_id", columns=("fetched_at", "results"))
 
 
 def current_credit_responses(raw: RawTables) -> DataFrame:

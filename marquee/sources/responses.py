@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marquee.functions import age_from_birth_date
 from marquee.sources.raw import RAW_SCHEMAS
 
 # The column that holds the decoded results of each raw table.
@@ -42,3 +43,35 @@ def decode_responses(responses: DataFrame, unreadable_folder: str) -> DataFrame:
         results["listing"], results["movie"], results["credits"], results["awards"],
         of("award_pages", "$.count", "int").alias("award_count"), of("award_pages", "$.next", "string").alias("next"),
         results["person"], F.col("json").isNull().alias("unreadable"))
+
+
+# Fields whose values can get lost, with the type of their column.
+LOSABLE = {
+    "movie_details": {"year": "int", "movie_length": "int", "rating": "double", "gen": "array<struct<genre:string>>"},
+    "person_details": {"birth_date": "string"},
+}
+KINDS = {"movie_details": "movie", "person_details": "person"}
+
+
+def lost_values(responses: DataFrame) -> DataFrame:
+    """Values that the service sent but that decoding turns into nulls.
+
+    From the same rows as ``decode_responses``: kind (movie or person), id,
+    fetched_at, field and sent, one row per lost value of a fetch. A value is
+    lost if its column's type can't hold it; a number sent as text isn't. A
+    birth date is lost if it is longer than one character and gives no age.
+    """
+    json = F.try_parse_json("body")
+    checks = []
+    for table, fields in LOSABLE.items():
+        for field, kind in fields.items():
+            path = f"$.results.{field}"
+            sent, kept = F.try_variant_get("json", path, "string"), F.try_variant_get("json", path, kind)
+            lost = kept.isNull()
+            if field == "birth_date":
+                lost = (F.char_length(sent) > 1) & age_from_birth_date(sent).isNull()
+            checks.append(F.when((F.col("table_name") == table) & sent.isNotNull() & lost,
+                                 F.struct(F.lit(KINDS[table]).alias("kind"), F.lit(field).alias("field"), sent.alias("sent"))))
+    found = responses.where(F.col("table_name").isin(*LOSABLE)).withColumn("json", json).select(
+        "response_key", "fetched_at", F.explode(F.array_compact(F.array(*checks))).alias("lost"))
+    return found.select("lost.kind", F.col("response_key").alias("id"), "fetched_at", "lost.field", "lost.sent").distinct()

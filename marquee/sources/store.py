@@ -70,6 +70,9 @@ CATALOG_TABLES = (
     "person_data",
 )
 
+# Rows that a compacted table holds per file.
+FILE_ROWS = 2_000_000
+
 _COMMIT_SCHEMA = "step string, table string, run_id string, path string, rows bigint, committed_at timestamp, " \
                  "version int, position int, removed string, removed_rows bigint, covers timestamp"
 
@@ -133,11 +136,11 @@ class CatalogStore:
         schema = TABLE_SCHEMAS[name]
         return self.spark.read.schema(schema).parquet(*sorted(paths)) if paths else self.spark.createDataFrame([], schema)
 
-    def table(self, name: str, run_id: str | None = None) -> DataFrame:
-        """The rows of a table, of all runs or only those that ``run_id`` added."""
+    def table(self, name: str, *run_ids: str) -> DataFrame:
+        """The rows of a table, of all runs or only those that ``run_ids`` added."""
         batches = self._batches(name)
-        if run_id is not None:
-            return self._read(name, [r.path for r in batches if r.rows > 0 and r.run_id == run_id])
+        if run_ids:
+            return self._read(name, [r.path for r in batches if r.rows > 0 and r.run_id in run_ids])
         # Rows between two merges lack the keys that all later merges removed.
         parts, paths, removed = [], [], None
         for batch in reversed(batches):
@@ -166,6 +169,10 @@ class CatalogStore:
     def started(self) -> bool:
         return bool(self._commit_rows())
 
+    def runs(self, step: str) -> set[str]:
+        """The runs that have committed ``step``."""
+        return {r.run_id for r in self._commit_rows() if r.step == step}
+
     def unfinished_run(self) -> str | None:
         """The run that began the first load, as long as no other has written."""
         return next((r.run_id for r in self._commit_rows()), None)
@@ -188,30 +195,31 @@ class CatalogStore:
         self._commit([_record(step, table, run_id, path, rows, self._version(table) + replace, self._next_position(table))])
         return rows
 
-    def _write(self, table: str, df: DataFrame, name: str) -> tuple[str, int]:
+    def _write(self, table: str, df: DataFrame, name: str, files: int | None = None) -> tuple[str, int]:
         schema = self.spark.createDataFrame([], TABLE_SCHEMAS[table]).schema
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        cluster = CLUSTER_COLUMNS.get(table)
-        if cluster:
-            # No partition count: adaptive execution sizes the range partitions.
+        cluster = CLUSTER_COLUMNS.get(table, ())
+        if cluster or files:
+            # Without a file count, adaptive execution sizes the range partitions.
             # The key as last columns lets one frequent value span several tasks.
             order = [*cluster, *(c for c in PRIMARY_KEYS[table] if c not in cluster)]
-            out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+            out = out.repartitionByRange(*([files] if files else []), *order).sortWithinPartitions(*order)
         path = f"{self.root}/{table}/{name}-{uuid.uuid4().hex[:12]}"
         out.write.mode("errorifexists").parquet(path)
         # Counting the written files reads only their Parquet footers.
         return path, self.spark.read.schema(schema).parquet(path).count()
 
-    def merge(self, table: str, rows: DataFrame, removed: DataFrame, run_id: str) -> None:
-        """Add ``rows`` and take out the stored rows whose keys are in ``removed``.
+    def merge(self, table: str, rows: DataFrame, removed: DataFrame | None, run_id: str) -> None:
+        """Add ``rows`` and take out the stored rows whose keys are in ``removed``, if given.
 
         This object reads the result at once; others see all merges together
         after ``publish``.
         """
         path, added = self._write(table, rows, f"{run_id}-merge")
-        keys = f"{self.root}/{table}/{run_id}-removed-{uuid.uuid4().hex[:12]}"
-        removed.select(*PRIMARY_KEYS[table]).write.mode("errorifexists").parquet(keys)
-        gone = self.spark.read.parquet(keys).count()
+        keys, gone = f"{self.root}/{table}/{run_id}-removed-{uuid.uuid4().hex[:12]}", 0
+        if removed is not None:
+            removed.select(*PRIMARY_KEYS[table]).write.mode("errorifexists").parquet(keys)
+            gone = self.spark.read.parquet(keys).count()
         self._merged.append(_record("merge", table, run_id, path, added, self._version(table), self._next_position(table),
                                     keys if gone else None, gone))
 
@@ -227,7 +235,9 @@ class CatalogStore:
         """
         records = []
         for table in tables:
-            path, rows = self._write(table, self.table(table), f"{run_id}-compact")
+            rows = self.table(table)
+            files = max(1, min(len(rows.inputFiles()), rows.count() // FILE_ROWS + 1))
+            path, rows = self._write(table, rows, f"{run_id}-compact", files)
             records.append(_record(f"compact/{table}", table, run_id, path, rows, self._version(table) + 1,
                                    self._next_position(table)))
         self._commit(records)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from marquee.operators.chains import follow_links
 from marquee.plans import quality
 from marquee.sources.raw import RawTables
 from tests.rawdata import award_page, write_raw
@@ -41,3 +44,17 @@ def test_gaps_cycles_and_frontier(spark, scratch_dir):
 
     frontier = [(r.movie_id, r.missing_url, r.pages_reached) for r in quality.award_page_crawl_frontier(raw).collect()]
     assert frontier == [("ttA", "https://api.example.test/movie/id/ttA/awards/?page=3", 2)]
+
+
+def test_long_chains_take_few_rounds(spark):
+    """A chain of 1,000 pages, a cycle of 100 that a tail of 50 leads into, and two chains that join."""
+    links = [(f"a{i}", f"a{i + 1}") for i in range(1, 1_000)] + [("a1000", None)]
+    links += [(f"b{i}", f"b{i + 1}") for i in range(1, 150)] + [("b150", "b51")]
+    links += [("c1", "d2"), ("d1", "d2"), ("d2", "gone")]
+    nodes = spark.createDataFrame(links, "url string, next string")
+    starts = spark.createDataFrame([(s, s) for s in ("a1", "b1", "c1", "d1")], "chain string, url string")
+    found = {(r.chain, r.url): r.step for r in follow_links(nodes, starts, most_rounds=12).collect()}
+    expected = {("a1", f"a{i}"): i for i in range(1, 1_001)} | {("b1", f"b{i}"): i for i in range(1, 151)}
+    assert found == expected | {("c1", "c1"): 1, ("c1", "d2"): 2, ("d1", "d1"): 1, ("d1", "d2"): 2}
+    with pytest.raises(RuntimeError):
+        follow_links(nodes, starts, most_rounds=10)

@@ -7,9 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marquee import jobs
 from marquee.plans import catalog
 from marquee.plans.refresh import refresh_catalog
-from marquee.sources.raw import RawTables
+from marquee.plans.workspace import catalog_for
+from marquee.sources.raw import RAW_SCHEMAS, RawTables
 from marquee.sources.store import CATALOG_TABLES, CatalogStore
 from marquee.streaming import jobs as streams
 from tests.rawdata import at, award_page, credits, listing, movie, person, write_raw
@@ -55,6 +57,22 @@ def test_refresh_inserts_changes_and_removes_rows(spark, scratch_dir, landed):
     assert {r.table_name: r.rows for r in again} == {t: store.table(t).count() for t in CATALOG_TABLES}
 
 
+def test_reports_follow_refetched_data(spark, scratch_dir):
+    """Readers see a new rating without another load, and only the touched movie is written."""
+    folder = write_raw(spark, os.path.join(scratch_dir, "raw"), listing_pages=[listing(2018, ["tt1", "tt2", "tt3"])],
+                       movie_details=[movie("tt1", rating=9.0), movie("tt2", rating=8.0, genres=["War"]), movie("tt3", rating=8.0)])
+    assert {r.movie_id: float(r.rating) for r in jobs.load_movies(spark, folder).collect()} == {"tt1": 9, "tt2": 8, "tt3": 8}
+    refetched = spark.createDataFrame([movie("tt1", rating=5.0, minute=60), movie("tt2", rating=6.5, genres=["War"], minute=60)],
+                                      RAW_SCHEMAS["movie_details"])
+    refetched.write.mode("append").parquet(f"{folder}/movie_details.parquet")
+    assert {r.movie_id: float(r.rating) for r in jobs.load_movies(spark, folder).collect()} == {"tt2": 6.5, "tt3": 8}
+    assert [tuple(r) for r in jobs.top_genres(spark, folder).collect()] == [("Drama", 1)]
+    store = catalog_for(spark, folder)
+    merges = [r for r in store.commits().collect() if r.step == "merge" and r.table == "movie_data"]
+    assert [(r.rows, r.removed_rows) for r in merges] == [(1, 2)]
+    assert len(store.commits().where("step = 'refresh'").collect()) == 1
+
+
 def test_streams_change_stored_rows_by_key(spark, scratch_dir, landed):
     """Half of the responses lands first; a second run takes in the rest."""
     source, work = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "work")
