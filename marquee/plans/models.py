@@ -10,13 +10,11 @@ movies, chosen by a hash of movie_id, and scores every row.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
-    CountVectorizer,
     CountVectorizerModel,
     FeatureHasher,
-    IndexToString,
     OneHotEncoder,
     StringIndexer,
     VectorAssembler,
@@ -52,21 +50,55 @@ def _movies_with_text(t) -> DataFrame:
                                             F.array().cast("array<string>")))
 
 
+def _genres_by_words(counts: DataFrame, train: DataFrame, movies: DataFrame, prior_words: float = 1_000.0) -> DataFrame:
+    """movie_id and guess for ``movies``, by naive Bayes over all words of ``train``.
+
+    A word speaks for a genre by how much more often it occurs there than in
+    all genres; each genre counts as having ``prior_words`` words of average
+    text besides its own, so that few occurrences say little.
+    """
+    there = (counts.join(train, "movie_id").groupBy("word", "label").agg(F.sum("n").alias("there")))
+    everywhere = there.groupBy("word").agg(F.sum("there").alias("everywhere")).checkpoint()
+    total = everywhere.agg(F.sum("everywhere")).first()[0] or 0
+    # One row per genre, so a single array of them fits every task.
+    genres = (train.groupBy("label").agg(F.count("*").alias("movies"))
+              .join(there.groupBy("label").agg(F.sum("there").alias("words")), "label", "left")
+              .select("label", F.log("movies").alias("start"),
+                      F.log(prior_words / (F.coalesce("words", F.lit(0)) + prior_words)).alias("each"))
+              .agg(F.collect_list(F.struct("label", "start", "each")).alias("genres")))
+    known = counts.join(everywhere.select("word"), "word", "left_semi").groupBy("movie_id").agg(F.sum("n").alias("size"))
+    starts = (movies.select("movie_id").join(known, "movie_id", "left").join(F.broadcast(genres))
+              .select("movie_id", "size", F.inline("genres"))
+              .select("movie_id", "label", (F.col("start") + F.coalesce("size", F.lit(0)) * F.col("each")).alias("points")))
+    weight = F.log1p(F.col("there") * total / (prior_words * F.col("everywhere")))
+    spoken = (counts.join(movies.select("movie_id"), "movie_id", "left_semi")
+              .join(there.join(everywhere, "word").select("word", "label", weight.alias("weight")), "word")
+              .select("movie_id", "label", (F.col("n") * F.col("weight")).alias("points")))
+    return (starts.unionByName(spoken).groupBy("movie_id", "label").agg(F.sum("points").alias("points"))
+            .groupBy("movie_id").agg(F.max_by("label", F.struct("points", "label")).alias("guess")))
+
+
 def predict_genre(t) -> DataFrame:
     """movie_id, predicted_genre (a folded genre seen in training) for every stored movie.
 
-    Multinomial naive Bayes over description and title word counts, with
-    heavy smoothing so that weak word evidence does not outvote the genre
-    frequencies learnt from the training half.
+    Naive Bayes over every word of titles and descriptions, however rare. A
+    quarter of the training half is held back to judge it: where the words do no
+    better there than the most common genre, that genre is the prediction. It is
+    null where no movie of the training half has a genre.
     """
-    m = _movies_with_text(t).withColumn("label_text", fold("genre"))
-    train = m.where(training_half("movie_id") & F.col("label_text").isNotNull())
-    stages = [StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
-              CountVectorizer(inputCol="words", outputCol="features", minDF=3, vocabSize=1 << 18),
-              NaiveBayes(smoothing=5.0, modelType="multinomial")]
-    model = Pipeline(stages=stages).fit(train)
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=model.stages[0].labels)
-    return to_name.transform(model.transform(m)).select("movie_id", "predicted_genre")
+    work_dir(t.table("movie_data").sparkSession)
+    m = _movies_with_text(t).withColumn("label", fold("genre"))
+    counts = m.select("movie_id", F.explode("words").alias("word")).groupBy("movie_id", "word").agg(F.count("*").alias("n")).checkpoint()
+    train = m.where(training_half("movie_id") & F.col("label").isNotNull()).select("movie_id", "label").checkpoint()
+    held_back = F.pmod(F.xxhash64("movie_id", F.lit("judge")), F.lit(4)) == 0
+    usual = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    usual = F.lit(usual and usual.label).cast("string")
+    judged = train.where(held_back)
+    gain = _genres_by_words(counts, train.where(~held_back), judged).join(judged, "movie_id").agg(
+        F.sum((F.col("guess") == F.col("label")).cast("int") - (F.col("label") == usual).cast("int"))).first()[0]
+    if not gain or gain < 0:
+        return m.select("movie_id", usual.alias("predicted_genre"))
+    return _genres_by_words(counts, train, m).withColumnRenamed("guess", "predicted_genre")
 
 
 def predict_rating(t) -> DataFrame:
