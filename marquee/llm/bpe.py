@@ -159,13 +159,14 @@ def _tokenizer(rank_lines: bytes, pattern: str) -> Tokenizer:
 
 
 def encode_documents(docs: DataFrame, rank_file: str | None = None, *, doc_id: str = "doc_id", text: str = "text",
-                     pattern: str = SPLIT_PATTERN) -> DataFrame:
+                     pattern: str = SPLIT_PATTERN, keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode every text, and decode the ids again.
 
     ``rank_file`` defaults to byte_bpe_50k.tiktoken in the folder that
     TOKENIZER_DIR names; it is read here and sent to the workers. Returns one
     row per row of ``docs``: doc_id, ids (array of int) and decoded (the bytes
-    that the ids stand for). Null texts count as empty and have no ids.
+    that the ids stand for), and the columns named in ``keep``. Null texts
+    count as empty and have no ids.
     """
     ship_package(docs.sparkSession)
     with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
@@ -180,10 +181,11 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, *, doc_id: s
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.record_batch({
                     "doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(ends, np.concatenate(ids)),
-                    "decoded": pa.array(map(tokenizer.decode, ids), pa.binary())})
+                    "decoded": pa.array(map(tokenizer.decode, ids), pa.binary()), **{c: part[c] for c in keep}})
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(encoded, f"doc_id {rows.schema[0].dataType.simpleString()}, ids array<int>, decoded binary")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *keep)
+    kept = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
+    return rows.mapInArrow(encoded, f"doc_id {rows.schema[0].dataType.simpleString()}, ids array<int>, decoded binary{kept}")
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:
