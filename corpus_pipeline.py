@@ -43,8 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode_documents(docs).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
+    """Token ids of every document, with its language and source."""
+    return bpe.encode_documents(docs, keep=("lang", "source")).select(
+        "doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [
@@ -65,3 +66,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(written)
         docs = spark.read.parquet(written)
     return docs
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents and tokens per source and language that all stages leave, to
+    plan training budgets. A document taken twice counts twice."""
+    return run(spark, sf_dir).groupBy("source", "lang").agg(
+        F.count("*").alias("documents"), F.sum(F.col("n_tokens").cast("long")).alias("tokens"))
