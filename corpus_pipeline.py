@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with its language and source."""
     return bpe.encode_documents(docs, keep=("lang", "source")).select(
-        "doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+        "doc_id", F.size("ids").alias("n_tokens"), "ids", "lang", "source")
 
 
 STAGES = [

@@ -34,20 +34,22 @@ def days_before_last_landing(raw: RawTables, days: int) -> Column:
     return F.timestamp_micros(F.lit(((last or 0) // day - days) * day))
 
 
-class _Merges:
+class Merges:
     """Merges fresh rows into the tables of a store and counts the changes."""
 
     def __init__(self, store: CatalogStore, run_id: str):
         self.store, self.run_id = store, run_id
         self.changes = {t: [0, 0, 0] for t in CATALOG_TABLES}
 
-    def merge(self, table: str, fresh: DataFrame, scope: DataFrame) -> DataFrame:
-        """Make the stored rows with keys in ``scope`` equal ``fresh``.
+    def merge(self, table: str, fresh: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+        """Make the stored rows with keys in ``scope``, or all rows, equal ``fresh``.
 
         Returns the keys of the rows that differed, with ``old`` and ``new``.
         """
         keys = list(PRIMARY_KEYS[table])
-        stored = self.store.table(table).join(scope, scope.columns, "left_semi")
+        stored = self.store.table(table)
+        if scope is not None:
+            stored = stored.join(scope, scope.columns, "left_semi")
         # The constant makes a struct of tables that are all key.
         row = F.struct(F.lit(True).alias("held"), *[c for c in stored.columns if c not in keys])
         differ = (stored.select(*keys, row.alias("old")).join(fresh.select(*stored.columns).select(*keys, row.alias("new")), keys, "full")
@@ -87,7 +89,7 @@ def refresh_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, ru
     since, until = store.covered(), raw.last_landing()
     if since is None:
         since = spark.sql("SELECT timestamp_micros(0)").first()[0]
-    merges = _Merges(store, run_id)
+    merges = Merges(store, run_id)
     listed = listed_movies(raw, per_year=per_year).persist(StorageLevel.MEMORY_AND_DISK)
     relisted = listed.select("movie_id").limit(0)
     if not raw.landed_since("listing_pages", since).isEmpty():
@@ -146,9 +148,9 @@ def refresh_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, ru
     else:
         quarantine_new(store, rejects, run_id)
         fresh = CatalogStore(spark, f"{store.root}/refreshes/{run_id}")
-        load_catalog(spark, raw, fresh, per_year=per_year, run_id=run_id, steps=(*AWARD_TABLES,))
+        load_catalog(spark, raw, fresh, per_year=per_year, run_id=run_id, steps=AWARD_TABLES)
         for table in AWARD_TABLES:
-            merges.merge(table, fresh.table(table), store.table(table).select(*PRIMARY_KEYS[table]))
+            merges.merge(table, fresh.table(table))
     store.publish("refresh", run_id, until)
     for df in (listed, details, credits, persons):
         df.unpersist()
@@ -157,7 +159,7 @@ def refresh_catalog(spark: SparkSession, raw: RawTables, store: CatalogStore, ru
         store.row_counts(), "table_name")
 
 
-def _merge_awards(merges: _Merges, entries: DataFrame, movies: DataFrame) -> None:
+def _merge_awards(merges: Merges, entries: DataFrame, movies: DataFrame) -> None:
     """Merge the award entries of ``movies``: new awards, links, and awards without links."""
     store = merges.store
     top = store.table("awards").agg(F.max("award_id")).first()[0]
