@@ -48,6 +48,19 @@ def unpack_ids(message: dict) -> np.ndarray:
     return np.repeat(np.frombuffer(message["ids"], np.int64), np.frombuffer(message["counts"], np.int32))
 
 
+def equal_rows(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each row, the same for rows that agree in all keys, and
+    the order that sorts the rows by it."""
+    order = np.lexsort(keys)
+    new = np.zeros(len(order), bool)
+    for key in keys:
+        ranked = key[order]
+        new[1:] |= ranked[1:] != ranked[:-1]
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(new)
+    return numbers, order
+
+
 def least_by_group(groups: np.ndarray, values: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each row the least value among the rows of its group; ``order``
     sorts the rows by group."""

@@ -64,6 +64,12 @@ def window_fingerprints(values: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * powers(INVERSE, count))
 
 
+def second_values(values: np.ndarray) -> np.ndarray:
+    """The values, mixed anew: fingerprints of runs of these are independent
+    of those of the values themselves."""
+    return mix(values ^ np.uint64(0xA54FF53A5F1D36F1))
+
+
 class Texts:
     """Texts laid end to end: ``data`` holds their UTF-8 bytes, and text i
     covers ``data[bounds[i]:bounds[i + 1]]``. Null texts are empty."""

@@ -11,8 +11,8 @@ triggers never share a string of full width, so the dictionary is dealt out
 by trigger. Where one trigger has several different phrases, a suffix array
 of those dictionary entries brings their equal strings together. At the edges
 of a passage that many documents share, one trigger has a different phrase in
-nearly every document; the strings of such phrases are dealt out by their own
-fingerprints instead. The parse, which says which document holds which phrase,
+nearly every document; the strings of such phrases are dealt out, and matched,
+by 128 bits of fingerprint instead. The parse, which says which document holds which phrase,
 carries the result back to every place in the corpus.
 """
 
@@ -22,9 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marquee.llm.blocks import by_id, grouped, in_blocks, least_by_group, owner_of, pack_ids, unpack_ids
+from marquee.llm.blocks import by_id, equal_rows, grouped, in_blocks, least_by_group, owner_of, pack_ids, unpack_ids
 from marquee.llm.fingerprints import (
-    BYTE_VALUES, Texts, covered, mix, prefix_sums, run_fingerprints, whole_windows, window_fingerprints)
+    BYTE_VALUES, Texts, covered, mix, prefix_sums, run_fingerprints, second_values, whole_windows, window_fingerprints)
 from marquee.llm.passages import removed_spans
 from marquee.session import ship_package
 
@@ -85,14 +85,15 @@ class Parse:
         rank = np.argsort(np.argsort(firsts))
         self.firsts, self.entry = np.sort(firsts), rank[entry]
 
-    def windows(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def windows(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The windows of some phrases: position and id of each, the position
-        among them of the first equal one, and the fingerprints."""
+        among them of the first equal one, and two fingerprints."""
         counts = self.lasts[phrases] - self.starts[phrases] + 1
         at = _ranges(self.starts[phrases], counts)
         prints = run_fingerprints(self.sums, at, at + self.width)
         _, firsts, entry = np.unique(prints, return_index=True, return_inverse=True)
-        return at, np.repeat(self.ids[phrases], counts), firsts[entry], prints
+        sums = prefix_sums(second_values(BYTE_VALUES)[self.texts.data]) if len(at) else self.sums
+        return at, np.repeat(self.ids[phrases], counts), firsts[entry], prints, run_fingerprints(sums, at, at + self.width)
 
 
 def repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 50,
@@ -132,8 +133,7 @@ def repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
         ids = [unpack_ids(m) for m in messages]
         ends = np.cumsum([0, *map(len, ids)])
         ids = np.concatenate(ids)
-        order = np.lexsort((phrases, triggers))
-        both = phrases ^ (triggers.astype(np.uint64) << np.uint64(32))
+        both, order = equal_rows(phrases, triggers)
         copied = ids > least_by_group(both, ids, order)
         # A trigger with one phrase only has nothing to compare.
         lowest = least_by_group(triggers, phrases, order)
@@ -168,7 +168,7 @@ def repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
                              "lengths": (parse.lasts[mine] - parse.starts[mine] + width).astype(np.int32).tobytes(),
                              "bytes": b"".join([data[x:y].tobytes() for x, y in zip(
                                  parse.starts[mine].tolist(), (parse.lasts[mine] + width).tolist())])})
-        _, ids, first, prints = parse.windows(parse.firsts[said == SPREAD])
+        _, ids, first, prints, second = parse.windows(parse.firsts[said == SPREAD])
         own = np.unique(first)
         order, edges = grouped(owner_of(prints[own], owners), owners)
         for owner, (a, b) in enumerate(zip(edges, edges[1:])):
@@ -176,7 +176,7 @@ def repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
                 mine = own[order[a:b]]
                 # Fingerprints have owners of their own, numbered after the others.
                 sent.append({"block": table["block"][0].as_py(), "owner": owners + owner, **pack_ids(ids[mine]),
-                             "lengths": None, "bytes": prints[mine].tobytes()})
+                             "lengths": None, "bytes": np.stack([prints[mine], second[mine]], 1).tobytes()})
         return pa.Table.from_pylist(sent, ENTRIES)
 
     def answered(table: pa.Table, seen: np.ndarray, windows: list[np.ndarray]) -> pa.Table:
@@ -189,10 +189,11 @@ def repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
         """Sort the suffixes of the dictionary; say which a smaller id has too."""
         messages = table.to_pylist()
         if messages[0]["owner"] >= owners:
-            lengths = [np.array([len(m["bytes"]) // 8]) for m in messages]
-            prints = np.frombuffer(b"".join([m["bytes"] for m in messages]), np.uint64)
+            lengths = [np.array([len(m["bytes"]) // 16]) for m in messages]
+            prints = np.frombuffer(b"".join([m["bytes"] for m in messages]), np.uint64).reshape(-1, 2)
+            strings, order = equal_rows(prints[:, 1], prints[:, 0])
             ids = np.concatenate([unpack_ids(m) for m in messages])
-            return answered(table, ids > least_by_group(prints, ids, np.argsort(prints)), lengths)
+            return answered(table, ids > least_by_group(strings, ids, order), lengths)
         data = np.frombuffer(b"".join([m["bytes"] for m in messages]), np.uint8)
         lengths = [np.frombuffer(m["lengths"], np.int32) for m in messages]
         lengths = [n - width + 1 for n in lengths]
@@ -211,7 +212,7 @@ def repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
         said, order, edges = verdicts(parse, answers)
         data = parse.texts.data
         repeated = np.zeros(max(0, len(data) - width + 1), bool)
-        at, ids, first, prints = parse.windows(parse.firsts[said == SPREAD])
+        at, ids, first, prints, _ = parse.windows(parse.firsts[said == SPREAD])
         own = np.unique(first)
         dealt, ends = grouped(owner_of(prints[own], owners), owners)
         elsewhere = np.zeros(len(at), bool)

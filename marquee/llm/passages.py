@@ -1,15 +1,21 @@
 """Remove word passages that were seen before.
 
 Every word starts a suffix of its document. Suffixes are dealt into groups by
-a prefix of one to twenty words: common prefixes are lengthened until no group
-is too large for a task. Each group is one subtree of the corpus's suffix
-tree. A node at the depth of a full window stands for one sequence of words,
-told by its fingerprint; if several suffixes lie below it, all but the first
-are repeats, and runs of them are the maximal repeated passages.
+a prefix of one to twenty words: common prefixes are lengthened, and what is
+still too large for a task is cut further down. Each group is one subtree of
+the corpus's suffix tree, or some branches of one. A node at the depth of a
+full window stands for one sequence of words, told by its fingerprints; if
+several suffixes lie below it, all but the first are repeats, and runs of them
+are the maximal repeated passages.
+
+Two sequences are taken for the same only if they agree in 80 bits of
+fingerprint and, by another fingerprint, belong to the same group. As groups
+keep their size, chance matches stay unlikely in corpora of any size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.blocks import by_id, grouped, in_blocks, least_by_group, owner_of, pack_ids, unpack_ids
-from marquee.llm.fingerprints import Texts, covered, slices, whole_windows, window_fingerprints
+from marquee.llm.blocks import by_id, equal_rows, grouped, in_blocks, least_by_group, owner_of, pack_ids, unpack_ids
+from marquee.llm.fingerprints import Texts, covered, mix, second_values, slices, whole_windows, window_fingerprints
 from marquee.session import ship_package
 
 BLOCK_BYTES = 2 << 20
@@ -27,8 +33,11 @@ GROUP_BYTES = 12 << 20
 PREFIXES = (1, 2, 4, 8)
 # A prefix with more than this share of all suffixes is lengthened.
 LARGE_SHARE = 1 / 2048
+# Groups are cut until the largest holds at most this share of GROUP_BYTES, so
+# that several of them fit one owner.
+GROUP_SHARE = 1 / 4
 
-MESSAGE = pa.schema([("block", pa.int64()), ("owner", pa.int32()), ("windows", pa.binary()),
+MESSAGE = pa.schema([("block", pa.int64()), ("owner", pa.int32()), ("windows", pa.binary()), ("more", pa.binary()),
                      ("ids", pa.binary()), ("counts", pa.binary())])
 
 
@@ -66,47 +75,51 @@ def repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     texts, total = in_blocks(docs, doc_id, text, BLOCK_BYTES)
     owners = total // GROUP_BYTES + 1
     common = common_prefixes(texts, width) if owners > 1 else np.zeros(0, np.uint64)
+    branches = np.uint64(max(1, math.ceil(owners * LARGE_SHARE / GROUP_SHARE)))
 
     def suffixes(table: pa.Table):
         """The block's texts and words, its distinct windows by first start,
-        and their owners."""
+        their second fingerprints, and their owners."""
         laid = Texts(table["text"])
         words = laid.words()
         windows = window_fingerprints(words.hashes, width)
         starts = np.flatnonzero(whole_windows(words.bounds, len(words.hashes), width))
         _, firsts = np.unique(windows[starts], return_index=True)
         firsts = starts[np.sort(firsts)]
-        group = windows[firsts]
+        second = window_fingerprints(second_values(words.hashes), width)[firsts]
+        group = second.copy()
         open_ = np.ones(len(firsts), bool)
         for length in PREFIXES:
             prefix = window_fingerprints(words.hashes, length)[firsts]
             settled = open_ & ~np.isin(prefix, common)
-            group[settled] = prefix[settled]
+            group[settled] = mix(prefix[settled] + second[settled] % branches)
             open_ &= ~settled
-        return laid, words, windows, starts, firsts, owner_of(group, owners)
+        return laid, words, windows, starts, firsts, second, owner_of(group, owners)
 
     def send(table: pa.Table) -> pa.Table:
         table = by_id(table)
-        _, words, windows, _, firsts, owner = suffixes(table)
+        _, words, windows, _, firsts, second, owner = suffixes(table)
+        more = (second >> np.uint64(16)).astype(np.uint16)
         ids = np.repeat(table["doc_id"].to_numpy(), np.diff(words.bounds))[firsts]
         order, edges = grouped(owner, owners)
         return pa.Table.from_pylist(
             [{"block": table["block"][0].as_py(), "owner": n, "windows": windows[firsts[order[a:b]]].tobytes(),
-              **pack_ids(ids[order[a:b]])} for n, (a, b) in enumerate(zip(edges, edges[1:])) if a < b], MESSAGE)
+              "more": more[order[a:b]].tobytes(), **pack_ids(ids[order[a:b]])} for n, (a, b) in enumerate(zip(edges, edges[1:])) if a < b], MESSAGE)
 
     def answer(table: pa.Table) -> pa.Table:
         messages = table.select(["ids", "counts"]).to_pylist()
-        leaves = np.concatenate([np.frombuffer(w.as_buffer(), np.uint64) for w in table["windows"]])
+        leaves, order = equal_rows(*[np.concatenate([np.frombuffer(w.as_buffer(), kind) for w in table[name]])
+                                     for name, kind in (("more", np.uint16), ("windows", np.uint64))])
         ids = [unpack_ids(m) for m in messages]
         ends = np.cumsum([0, *map(len, ids)])
         ids = np.concatenate(ids)
-        seen = ids > least_by_group(leaves, ids, np.argsort(leaves))
+        seen = ids > least_by_group(leaves, ids, order)
         return pa.table({"block": table["block"], "owner": table["owner"],
                          "seen": pa.array([np.packbits(seen[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary())})
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = by_id(table)
-        laid, words, _, starts, firsts, owner = suffixes(table)
+        laid, words, _, starts, firsts, _, owner = suffixes(table)
         order, edges = grouped(owner, owners)
         repeated = np.zeros(len(words.hashes), bool)
         repeated[starts] = True
@@ -119,7 +132,7 @@ def repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
                          "spans": removed_spans(removed, words.bounds), "kept": _joined(laid, words, ~removed)})
 
     messages = texts.groupBy("block").applyInArrow(
-        send, "block long, owner int, windows binary, ids binary, counts binary")
+        send, "block long, owner int, windows binary, more binary, ids binary, counts binary")
     answers = messages.groupBy("owner").applyInArrow(answer, "block long, owner int, seen binary")
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_words long, spans array<struct<start:long,end:long>>, kept string")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from marquee.llm import bpe, exact, jaccard, language, licenses, mixing, parsing, passages, secrets, vectors
+from marquee.llm import blocks, bpe, exact, jaccard, language, licenses, mixing, parsing, passages, secrets, vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # The clashing names are columns that the operators use themselves.
@@ -187,6 +187,29 @@ def test_repeated_passages_equal_looking_up_every_window(docs, none, texts, monk
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_suffixes_with_common_prefixes_are_cut_to_the_size_of_a_group(spark, monkeypatch):
+    pick, least = random.Random(2), passages.least_by_group
+
+    def watched(groups, values, order):
+        assert len(groups) < 5_000, "too many suffixes in one task"
+        return least(groups, values, order)
+
+    monkeypatch.setattr(passages, "least_by_group", watched)
+    monkeypatch.setattr(passages, "LARGE_SHARE", 1 / 4)
+    monkeypatch.setattr(passages, "GROUP_BYTES", 8_000)
+    # Six words only, so each begins a sixth of the 40,000 suffixes.
+    texts = {i: " ".join(pick.choices("abcdef", k=60)) for i in range(1000)}
+    texts[1000] = texts[3] + " " + texts[5]
+    found = rows_by_id(passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert [i for i, r in found.items() if r["spans"]] == [1000] and found[1000]["kept"] == ""
+
+
+def test_chance_matches_of_one_fingerprint_are_told_apart():
+    numbers, order = blocks.equal_rows(np.array([1, 2, 1, 2]), np.array([7, 7, 7, 5]))
+    assert numbers[0] == numbers[2] and len(set(numbers.tolist())) == 3
+    assert (np.diff(numbers[order]) >= 0).all()
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(docs, none, texts):
     first, again = rows_by_id(mixing.fair_queue(docs)), rows_by_id(mixing.fair_queue(docs.repartition(5)))
     assert {i: r["taken"] for i, r in first.items()} == {i: r["taken"] for i, r in again.items()}
