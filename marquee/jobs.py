@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import (
-    analytics, browse, catalog, erasure, fetching, graph, history, models, pages, quality, refresh, reports, search)
+    analytics, browse, catalog, erasure, fetching, graph, history, models, pages, quality, refresh, reports, search, similar)
 from marquee.plans.workspace import catalog_for, catalog_root
 from marquee.streaming import jobs as streams
 from marquee.functions import is_single_keyword
@@ -383,6 +383,10 @@ def near_duplicate_descriptions(spark: SparkSession, raw_root: str) -> DataFrame
     return models.near_duplicate_descriptions(catalog_for(spark, raw_root))
 
 
+def similar_movies(spark: SparkSession, raw_root: str) -> DataFrame:
+    return similar.similar_movies(catalog_for(spark, raw_root))
+
+
 # -- streaming ----------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, raw_root: str, name: str) -> tuple[str, str]:
