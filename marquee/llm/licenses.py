@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Public licence notices, by SPDX identifier. Words in braces name the licence
@@ -76,7 +76,7 @@ for _id, _name in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommerci
         NOTICES[f"CC-{_id}-{_version}"] = [f"Licensed under {{CC {_id} {_version}}}.",
                                            f"under a {{Creative Commons Attribution{_name} {_version}}}"]
 #: A tag line names its licences itself, by any SPDX identifier.
-TAG = r"(?i)\bSPDX-License-Identifier:"
+TAG = r"(?i)(?<![\p{L}\p{N}_])SPDX-License-Identifier:"
 TAGGED = r"^[^:]*:[ \t]*(\(*[A-Za-z0-9.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9.+-]+\)*)*)"
 SHINGLE = 5
 # Shingles in a window. Templates with fewer are looked up shingle by shingle.
@@ -100,13 +100,16 @@ def _tagged(docs: DataFrame) -> DataFrame:
     """(doc_id, license, containment, word) of the licences in SPDX tag lines."""
     # The space keeps a piece before a tag that begins the text.
     pieces = F.split(F.concat(F.lit(" "), "text"), f"(?={TAG})")
-    tags = (docs.where(F.col("text").rlike(TAG)).select("doc_id", pieces.alias("pieces"))
-            .select("doc_id", "pieces", F.posexplode("pieces").alias("n", "piece")).where("n > 0"))
-    before = _plain(F.array_join(F.slice("pieces", F.lit(1), F.col("n")), ""))
-    named = F.regexp_replace(F.regexp_extract("piece", TAGGED, 1), r"[ \t]WITH[ \t]+[^ \t]+|[()]", " ")
+    length = lambda piece: F.size(F.filter(F.split(_plain(piece), " "), lambda word: word != ""))
+    tags = (docs.where(F.col("text").rlike(TAG))
+            .select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(F.transform(pieces, lambda piece: F.struct(
+                F.regexp_extract(piece, TAGGED, 1).alias("named"), length(piece).alias("words")))).alias("n", "piece"))
+            .select("doc_id", "body", "n", "piece.*").dropDuplicates(["doc_id", "body", "n"]))
+    before = Window.partitionBy("doc_id", "body").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    placed = tags.withColumn("word", F.sum("words").over(before).cast("int")).where("n > 0")
+    named = F.regexp_replace("named", r"[ \t]WITH[ \t]+[^ \t]+|[()]", " ")
     name = F.regexp_replace("name", r"(-only|-or-later|\+)?\.?$", "")
-    return (tags.select("doc_id", F.when(before == "", 0).otherwise(F.size(F.split(before, " "))).alias("word"),
-                        F.explode(F.split(named, r"[ \t]+(?:(?:AND|OR)[ \t]+)?")).alias("name"))
+    return (placed.select("doc_id", "word", F.explode(F.split(named, r"[ \t]+(?:(?:AND|OR)[ \t]+)?")).alias("name"))
             .select("doc_id", name.alias("license"), F.lit(1.0).alias("containment"), "word")
             .where(~F.col("license").isin("", "NONE", "NOASSERTION")))
 
