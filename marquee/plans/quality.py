@@ -60,15 +60,18 @@ def response_decode_check(raw: RawTables) -> DataFrame:
 def duplicate_fetches(raw: RawTables) -> DataFrame:
     """Per raw table: rows, keys, keys fetched twice or more, rows repeating earlier content.
 
-    Rows are grouped by (key, results): every row fetched later than the
+    Rows are grouped by key and content: every row fetched later than the
     group's first fetch repeats content; copies of the first fetch itself do
-    not. Struct grouping treats nulls as equal, at any depth.
+    not. Contents are compared by a 128-bit digest, so no body is shuffled;
+    nulls are equal, at any depth.
     """
+    content = F.md5(F.to_json("results", {"ignoreNullFields": "false"})).alias("content")
     parts = []
     for name in RAW_TABLES:
         key = FETCH_KEYS[name]
-        per_fetch = raw.table(name).groupBy(key, "results", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
-        per_content = per_fetch.groupBy(key, "results").agg(
+        fetches = raw.table(name).select(key, "fetched_at", content)
+        per_fetch = fetches.groupBy(key, "content", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
+        per_content = per_fetch.groupBy(key, "content").agg(
             F.sum("n").alias("n"), F.min(F.struct("fetched_at", "n"))["n"].alias("first"))
         per_key = per_content.groupBy(key).agg(F.sum("n").alias("n"), F.sum(F.col("n") - F.col("first")).alias("same"))
         parts.append(per_key.agg(
