@@ -1,11 +1,10 @@
 """Co-credit graph of stored movies: groups, distances and influence.
 
-People are linked when both have cast rows in the same movie. Components
-and distances are computed on the person–movie bipartite graph, so no job
-materialises the pairs of a movie; PageRank needs weighted person edges,
-which movie_cast bounds to 28 pairs per movie (at most eight cast rows).
-Each iteration is a distributed join and aggregation, checkpointed to the
-shared checkpoint folder so the plan stays short and lost work is one step.
+People are linked when both have cast rows in the same movie. Components,
+distances and ranks are computed on the person–movie bipartite graph, so no
+job materialises the pairs of a movie. Each iteration is a distributed join and
+aggregation, checkpointed to the shared checkpoint folder so the plan stays
+short and lost work is one step.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.components import connected_components
-from marquee.plans.analytics import co_credit_pairs
+from marquee.session import shuffle_partitions, work_dir
 
 
 def _memberships(t) -> DataFrame:
@@ -80,31 +79,42 @@ def person_rank(t, damping: float = 0.85, tolerance: float = 1e-10, max_iteratio
     to neighbours in proportion to weight. People without edges are left
     out. Iterates until the largest change is below ``tolerance``, and raises
     an error if ``max_iterations`` run out first.
+
+    Scores travel by way of the movies: each person gives every movie an equal
+    part per colleague, and gets the sum of each movie less their own part. So
+    an iteration moves a row per cast entry, not one per pair of people.
     """
-    pairs = co_credit_pairs(t, min_shared=1)
-    both = pairs.select(F.col("person_a").alias("src"), F.col("person_b").alias("dst"), F.col("shared").alias("w")) \
-        .unionByName(pairs.select(F.col("person_b").alias("src"), F.col("person_a").alias("dst"),
-                                  F.col("shared").alias("w")))
-    out_w = both.groupBy("src").agg(F.sum("w").alias("_out"))
-    edges = both.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
-    nodes = edges.select(F.col("src").alias("person_id")).distinct().checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("person_id", F.lit(0.0).alias("score"))
-    ranks = nodes.select("person_id", F.lit(1.0 / n).alias("score")).checkpoint()
+    links = _memberships(t)
+    spark = links.sparkSession
+    work_dir(spark)
+    casts = links.groupBy("movie_id").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    links = links.join(casts, "movie_id").checkpoint()
+    parts = shuffle_partitions(spark)
+    # Both stay where they are while scores move between them.
+    by_person, by_movie = (links.select("person_id", "movie_id").repartition(parts, c).persist() for c in ("person_id", "movie_id"))
+    people = links.groupBy("person_id").agg(F.count("*").alias("movies"), F.sum("others").alias("colleagues")).checkpoint()
+    n = people.count()
+    ranks = people.withColumn("score", F.lit(1.0 / n if n else 0.0))
     held = None
-    for i in range(max_iterations):
-        incoming = (edges.join(ranks.withColumnRenamed("person_id", "src"), "src")
-                    .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-        new = (ranks.join(incoming.withColumnRenamed("dst", "person_id"), "person_id", "left")
-               .select("person_id", "score",
-                       (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("_new")))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
-        change = new.agg(F.max(F.abs(F.col("_new") - F.col("score")))).first()[0]
-        if held is not None:
-            held.unpersist()
-        held = new
-        ranks = new.select("person_id", F.col("_new").alias("score"))
-        if change is None or change < tolerance:
-            return ranks
-    raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")
+    try:
+        for i in range(max_iterations if n else 0):
+            given = ranks.select("person_id", (F.col("score") / F.col("colleagues")).alias("part"))
+            sums = by_person.join(given, "person_id").groupBy("movie_id").agg(F.sum("part").alias("sum"))
+            incoming = by_movie.join(sums, "movie_id").groupBy("person_id").agg(F.sum("sum").alias("_in"))
+            gained = F.col("_in") - F.col("movies") * F.col("score") / F.col("colleagues")
+            new = ranks.join(incoming, "person_id").select(
+                "person_id", "movies", "colleagues", "score", (F.lit((1.0 - damping) / n) + F.lit(damping) * gained).alias("_new"))
+            new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
+            change = new.agg(F.max(F.abs(F.col("_new") - F.col("score")))).first()[0]
+            if held is not None:
+                held.unpersist()
+            held = new
+            ranks = new.select("person_id", "movies", "colleagues", F.col("_new").alias("score"))
+            if change < tolerance:
+                return ranks.select("person_id", "score").checkpoint()
+    finally:
+        for df in (by_person, by_movie):
+            df.unpersist()
+    if n:
+        raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")
+    return ranks.select("person_id", "score")
