@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.operators.chains import follow_links
+from marquee.plans.catalog import reached_award_pages
 from marquee.plans import quality
 from marquee.sources.raw import RawTables
 from tests.rawdata import award_page, write_raw
@@ -58,3 +59,11 @@ def test_long_chains_take_few_rounds(spark):
     assert found == expected | {("c1", "c1"): 1, ("c1", "d2"): 2, ("d1", "d1"): 1, ("d1", "d2"): 2}
     with pytest.raises(RuntimeError):
         follow_links(nodes, starts, most_rounds=10)
+
+
+def test_chains_are_followed_without_award_entries(spark, scratch_dir):
+    raw = RawTables(spark, write_raw(spark, scratch_dir, award_pages=[
+        award_page("ttA", _entries(3, "a"), next_page=2, count=4, fetch_id=1),
+        award_page("ttA", _entries(1, "b"), page=2, count=4, fetch_id=2)]))
+    pages = reached_award_pages(raw.award_pages.drop("results"))
+    assert sorted((r.movie_id, r.page_no, r.expected) for r in pages.collect()) == [("ttA", 1, 4), ("ttA", 2, 4)]
