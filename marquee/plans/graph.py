@@ -9,6 +9,8 @@ short and lost work is one step.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,34 +43,35 @@ def separation_degrees(t, source: str, max_distance: int | None = None) -> DataF
     """Fewest co-credit hops from ``source`` to every reachable person.
 
     person_id, distance, movies_via (distinct movies linking the person to
-    someone one hop closer; 0 for the source). Breadth-first: each round
-    joins the frontier's movies to their people and keeps the unvisited.
+    someone one hop closer; 0 for the source). Breadth-first: each round goes
+    from the people reached last to their movies, and on to the people in these.
+    Every person and every movie is passed once, so all rounds together move
+    each cast entry twice, however many rounds there are.
     """
-    edges = _memberships(t).checkpoint()
-    spark = edges.sparkSession
-    start = edges.where(F.col("person_id") == source).select("person_id").distinct()
-    frontier = start.select("person_id", F.lit(0).alias("distance"), F.lit(0).cast("bigint").alias("movies_via"))
-    frontier = frontier.checkpoint()
-    reached = [frontier]
-    visited = frontier.select("person_id")
-    distance = 0
-    while not frontier.isEmpty():
-        if max_distance is not None and distance >= max_distance:
-            break
-        distance += 1
-        movies = edges.join(frontier.select("person_id"), "person_id").select("movie_id").distinct()
-        nxt = (edges.join(movies, "movie_id").join(visited, "person_id", "left_anti")
-               .groupBy("person_id").agg(F.countDistinct("movie_id").alias("movies_via"))
-               .select("person_id", F.lit(distance).alias("distance"), "movies_via")
-               .checkpoint())
-        reached.append(nxt)
-        visited = visited.unionByName(nxt.select("person_id")).checkpoint()
-        frontier = nxt
-    out = reached[0]
-    for part in reached[1:]:
-        out = out.unionByName(part)
-    return out.select("person_id", F.col("distance").cast("int").alias("distance"), "movies_via") \
-        if reached else spark.createDataFrame([], "person_id string, distance int, movies_via bigint")
+    cast = t.table("movie_cast").select("person_id", "movie_id")
+    spark = cast.sparkSession
+    work_dir(spark)
+    parts = shuffle_partitions(spark)
+    # Both stay where they are while the search goes on.
+    by_movie = cast.repartition(parts, "movie_id").distinct().persist()
+    by_person = by_movie.repartition(parts, "person_id").persist()
+    try:
+        start = by_person.where(F.col("person_id") == source).select("person_id").distinct()
+        reached = [start.select("person_id", F.lit(0).alias("distance"), F.lit(0).cast("bigint").alias("movies_via")).checkpoint()]
+        movies = None
+        while (max_distance is None or len(reached) <= max_distance) and not reached[-1].isEmpty():
+            last = reached[-1].select("person_id")
+            # People of one movie are at most a hop apart: only the round before
+            # can have been to the movies, and only the last one found the people.
+            new = by_person.join(last, "person_id").select("movie_id").distinct()
+            movies = (new if movies is None else new.join(movies, "movie_id", "left_anti")).checkpoint()
+            people = by_movie.join(movies, "movie_id").groupBy("person_id").agg(F.count("*").alias("movies_via"))
+            reached.append(people.join(last, "person_id", "left_anti")
+                           .select("person_id", F.lit(len(reached)).alias("distance"), "movies_via").checkpoint())
+        return reduce(DataFrame.unionByName, reached)
+    finally:
+        for df in (by_person, by_movie):
+            df.unpersist()
 
 
 def person_rank(t, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 1000,
