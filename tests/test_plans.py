@@ -3,9 +3,12 @@ Python evaluation or Cartesian product appears in batch jobs."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marquee.plans import analytics, quality, reports
+from marquee.plans.similar import similar_movies
 from marquee.plans.workspace import catalog_for
 from marquee.sources.raw import RawTables, listed_entries
 from tests.conftest import data_dir
@@ -43,3 +46,11 @@ def test_batch_jobs_stay_in_the_jvm(spark, stored):
         plan = _plan(df)
         for marker in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert marker not in plan, marker
+
+
+def test_similar_movies_are_paired_without_their_weights(stored):
+    plan = similar_movies(stored)._jdf.queryExecution().explainString(
+        stored.spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    sent = [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
+    pairs = [columns for columns in sent if {"a", "b"} <= set(columns)]
+    assert pairs and not [columns for columns in pairs if any("weights" in c for c in columns)]
