@@ -50,14 +50,17 @@ def _movies_with_text(t) -> DataFrame:
                                             F.array().cast("array<string>")))
 
 
-def _genres_by_words(counts: DataFrame, train: DataFrame, movies: DataFrame, prior_words: float = 1_000.0) -> DataFrame:
+def _genres_by_words(texts: DataFrame, train: DataFrame, movies: DataFrame, prior_words: float = 1_000.0) -> DataFrame:
     """movie_id and guess for ``movies``, by naive Bayes over all words of ``train``.
 
+    ``texts`` has one row per movie: movie_id and its words, repeated ones included.
+
     A word speaks for a genre by how much more often it occurs there than in
     all genres; each genre counts as having ``prior_words`` words of average
     text besides its own, so that few occurrences say little.
     """
-    there = (counts.join(train, "movie_id").groupBy("word", "label").agg(F.sum("n").alias("there")))
+    word = F.explode("words").alias("word")
+    there = texts.join(train, "movie_id").select("label", word).groupBy("word", "label").agg(F.count("*").alias("there"))
     everywhere = there.groupBy("word").agg(F.sum("there").alias("everywhere")).checkpoint()
     total = everywhere.agg(F.sum("everywhere")).first()[0] or 0
     # One row per genre, so a single array of them fits every task.
@@ -66,14 +69,14 @@ def _genres_by_words(counts: DataFrame, train: DataFrame, movies: DataFrame, pri
               .select("label", F.log("movies").alias("start"),
                       F.log(prior_words / (F.coalesce("words", F.lit(0)) + prior_words)).alias("each"))
               .agg(F.collect_list(F.struct("label", "start", "each")).alias("genres")))
-    known = counts.join(everywhere.select("word"), "word", "left_semi").groupBy("movie_id").agg(F.sum("n").alias("size"))
+    uses = texts.join(movies.select("movie_id"), "movie_id", "left_semi").select("movie_id", word)
+    known = uses.join(everywhere.select("word"), "word", "left_semi").groupBy("movie_id").agg(F.count("*").alias("size"))
     starts = (movies.select("movie_id").join(known, "movie_id", "left").join(F.broadcast(genres))
               .select("movie_id", "size", F.inline("genres"))
               .select("movie_id", "label", (F.col("start") + F.coalesce("size", F.lit(0)) * F.col("each")).alias("points")))
     weight = F.log1p(F.col("there") * total / (prior_words * F.col("everywhere")))
-    spoken = (counts.join(movies.select("movie_id"), "movie_id", "left_semi")
-              .join(there.join(everywhere, "word").select("word", "label", weight.alias("weight")), "word")
-              .select("movie_id", "label", (F.col("n") * F.col("weight")).alias("points")))
+    spoken = (uses.join(there.join(everywhere, "word").select("word", "label", weight.alias("weight")), "word")
+              .select("movie_id", "label", F.col("weight").alias("points")))
     return (starts.unionByName(spoken).groupBy("movie_id", "label").agg(F.sum("points").alias("points"))
             .groupBy("movie_id").agg(F.max_by("label", F.struct("points", "label")).alias("guess")))
 
@@ -88,17 +91,18 @@ def predict_genre(t) -> DataFrame:
     """
     work_dir(t.table("movie_data").sparkSession)
     m = _movies_with_text(t).withColumn("label", fold("genre"))
-    counts = m.select("movie_id", F.explode("words").alias("word")).groupBy("movie_id", "word").agg(F.count("*").alias("n")).checkpoint()
+    # Not counted per movie: that would keep nearly every word of a task in memory.
+    texts = m.select("movie_id", "words").checkpoint()
     train = m.where(training_half("movie_id") & F.col("label").isNotNull()).select("movie_id", "label").checkpoint()
     held_back = F.pmod(F.xxhash64("movie_id", F.lit("judge")), F.lit(4)) == 0
     usual = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     usual = F.lit(usual and usual.label).cast("string")
     judged = train.where(held_back)
-    gain = _genres_by_words(counts, train.where(~held_back), judged).join(judged, "movie_id").agg(
+    gain = _genres_by_words(texts, train.where(~held_back), judged).join(judged, "movie_id").agg(
         F.sum((F.col("guess") == F.col("label")).cast("int") - (F.col("label") == usual).cast("int"))).first()[0]
     if not gain or gain < 0:
         return m.select("movie_id", usual.alias("predicted_genre"))
-    return _genres_by_words(counts, train, m).withColumnRenamed("guess", "predicted_genre")
+    return _genres_by_words(texts, train, m).withColumnRenamed("guess", "predicted_genre")
 
 
 def predict_rating(t) -> DataFrame:

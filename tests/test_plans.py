@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from marquee.plans import analytics, quality, reports
+from marquee.plans import analytics, models, quality, reports
 from marquee.plans.similar import similar_movies
 from marquee.plans.workspace import catalog_for
 from marquee.sources.raw import RawTables, listed_entries
@@ -54,3 +54,12 @@ def test_similar_movies_are_paired_without_their_weights(stored):
     sent = [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
     pairs = [columns for columns in sent if {"a", "b"} <= set(columns)]
     assert pairs and not [columns for columns in pairs if any("weights" in c for c in columns)]
+
+
+def test_genre_words_are_not_counted_per_movie(stored, monkeypatch):
+    plans = []
+    frame = type(stored.table("movie_data"))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *given: plans.append(_plan(df)) or checkpoint(df, *given))
+    models.predict_genre(stored)
+    assert plans and "Aggregate" not in plans[0]
